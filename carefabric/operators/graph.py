@@ -1,7 +1,7 @@
 """Graph operators: ancestor closure and connected components.
 
-Both iterate joins until nothing changes.  Each round is checkpointed to the
-session's shared checkpoint folder, which cuts the lineage (plans stay
+Both iterate joins until nothing changes.  Each round is written as a table under
+the session's shared checkpoint folder, which cuts the lineage (plans stay
 small) and lets a lost executor's work be read back instead of recomputed.
 No operator emits all pairs within a group: components propagate a minimum
 label through a bipartite (node, shared value) graph.
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carefabric.functions.text import present
-from carefabric.session import checkpoint_root
+from carefabric.session import checkpoint_root, materialize
 
 MAX_ROUNDS = 64
 
@@ -27,7 +27,7 @@ def ancestors(edges: DataFrame, spark: SparkSession) -> DataFrame:
     checkpoint_root(spark)
     links = (edges.filter(F.col("parent_id").isNotNull())
              .select("ght_code", "id", F.col("parent_id").alias("ancestor_id")).distinct())
-    links = links.checkpoint()
+    links = materialize(links, "ancestor-links")
     found = links.withColumn("distance", F.lit(1))
     frontier = found
     distance = 1
@@ -38,10 +38,10 @@ def ancestors(edges: DataFrame, spark: SparkSession) -> DataFrame:
                         F.col("l.ancestor_id").alias("ancestor_id")).distinct())
         new = step.join(found, ["ght_code", "id", "ancestor_id"], "left_anti")
         distance += 1
-        new = new.withColumn("distance", F.lit(distance)).checkpoint()
+        new = materialize(new.withColumn("distance", F.lit(distance)), "ancestor-round")
         if new.isEmpty():
             break
-        found = found.unionByName(new).checkpoint()
+        found = materialize(found.unionByName(new), "ancestor-found")
         frontier = new
     return found.select("ght_code", "id", "ancestor_id", F.col("distance").cast("int"))
 
@@ -55,14 +55,15 @@ def connected_components(memberships: DataFrame, spark: SparkSession) -> DataFra
     (node, label) for every node present.
     """
     checkpoint_root(spark)
-    pairs = memberships.select("node", "value").distinct().checkpoint()
-    labels = pairs.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
+    pairs = materialize(memberships.select("node", "value").distinct(), "component-pairs")
+    labels = materialize(pairs.select("node").distinct().withColumn("label", F.col("node")), "component-labels")
     for _ in range(MAX_ROUNDS):
         value_min = (pairs.join(labels, "node").groupBy("value").agg(F.min("label").alias("vlabel")))
         proposed = (pairs.join(value_min, "value").groupBy("node").agg(F.min("vlabel").alias("plabel")))
         updated = (labels.join(proposed, "node", "left")
                    .select("node", F.least("label", F.coalesce("plabel", "label")).alias("label"),
-                           (F.coalesce("plabel", "label") < F.col("label")).alias("changed"))).checkpoint()
+                           (F.coalesce("plabel", "label") < F.col("label")).alias("changed")))
+        updated = materialize(updated, "component-round")
         labels = updated.select("node", "label")
         if updated.filter("changed").isEmpty():
             break

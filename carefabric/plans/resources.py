@@ -121,8 +121,12 @@ def resource_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 def hierarchy_ancestors(spark: SparkSession, folder: str) -> DataFrame:
     """Every resource's ancestors up to its group, with their distance."""
-    r = resource_table(spark, folder)
-    return ancestors(r.select("ght_code", "id", "parent_id"), spark)
+    lay = layout(spark, folder)
+    fac = res.facility_fields(lay.facilities)
+    edges = (lay.entities.select("ght_code", "id", group_key("ght_code").alias("parent_id"))
+             .unionByName(fac.select("ght_code", "id", "parent_id"))
+             .unionByName(res.location_fields(fac).select("ght_code", "id", "parent_id")))
+    return ancestors(edges, spark)
 
 
 ORDER_ENTRIES_SQL = """

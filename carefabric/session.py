@@ -53,3 +53,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the checkpoint root for one run."""
     return os.path.join(checkpoint_root(spark).rstrip("/"), f"{purpose}-{uuid.uuid4().hex}")
+
+
+def materialize(df, name: str = "stage"):
+    """Write a DataFrame as a table under the shared checkpoint folder and read it back.
+
+    This cuts the lineage like ``checkpoint()``: later rounds of an iterative
+    job start from stored files, and a lost executor's output is read again
+    rather than recomputed from the start.
+    """
+    spark = df.sparkSession
+    path = scratch_folder(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
