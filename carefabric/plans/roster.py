@@ -123,7 +123,7 @@ WHERE ght_code IS NOT NULL AND finess IS NOT NULL
 LIST_GROUPS_SQL = """
 WITH r AS (SELECT *, row_number() OVER (ORDER BY row_no) - 1 AS row_ord FROM ght_roster
            WHERE ght_code IS NOT NULL AND ght_libelle IS NOT NULL),
-l AS (SELECT row_ord, ght_code, lpad(ght_code, greatest(8, length(ght_code)), ' ') || ' : ' || ght_libelle AS raw_line
+l AS (SELECT row_ord, ght_code, lpad(ght_code, CAST(greatest(8, length(ght_code)) AS INTEGER), ' ') || ' : ' || ght_libelle AS raw_line
       FROM r),
 k AS (SELECT raw_line, min(row_ord) AS first_ord, first(ght_code ORDER BY row_ord) AS ght_code FROM l GROUP BY raw_line)
 SELECT row_number() OVER (ORDER BY first_ord) - 1 AS line_ord, ght_code, replace(raw_line, '_', '-') AS line FROM k
