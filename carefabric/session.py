@@ -21,11 +21,17 @@ DEFAULT_CONF = {
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "carefabric", extra: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the library's defaults."""
+                  app_name: str = "carefabric", extra: dict | None = None,
+                  local_memory: str = "12g") -> SparkSession:
+    """Create (or reuse) a session with the library's defaults.
+
+    In local mode the driver JVM runs every task, so it gets ``local_memory``.
+    """
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(DEFAULT_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if master.startswith("local"):
+        conf["spark.driver.memory"] = local_memory
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
