@@ -4,9 +4,10 @@ Lambert-93 is a Lambert conformal conic projection on the GRS80 ellipsoid with
 standard parallels 44 and 49 degrees north, latitude of origin 46.5 degrees,
 central meridian 3 degrees east and false origin (700000, 6600000).  RGF93 is
 taken as WGS84.  The inverse is closed form (Snyder, Map Projections: A Working
-Manual, USGS Professional Paper 1395, 1987, equations 15-9 to 15-11 and 3-5):
-the isometric radius gives the conformal latitude, and a short sine series
-turns it into the geodetic latitude.  The constants below are derived from
+Manual, USGS Professional Paper 1395, 1987, equations 15-9 to 15-11, 3-5 and 7-9):
+the isometric radius gives the conformal latitude, a short sine series
+turns it into the geodetic latitude, and one step of the exact fixed-point
+equation refines it to full double precision.  The constants below are derived from
 those defining parameters when the module loads.
 """
 
@@ -52,10 +53,10 @@ def _cone_constants():
         7 * e6 / 120 + 81 * e8 / 1120,
         4279 * e8 / 161280,
     )
-    return n, SEMI_MAJOR * big_f, rho0 + FALSE_NORTHING, series
+    return n, SEMI_MAJOR * big_f, rho0 + FALSE_NORTHING, series, e
 
 
-CONE_N, CONE_C, NORTHING_OF_APEX, LATITUDE_SERIES = _cone_constants()
+CONE_N, CONE_C, NORTHING_OF_APEX, LATITUDE_SERIES, ECCENTRICITY = _cone_constants()
 
 
 def lambert93_to_degrees(x: Column, y: Column) -> tuple[Column, Column]:
@@ -64,10 +65,15 @@ def lambert93_to_degrees(x: Column, y: Column) -> tuple[Column, Column]:
     dy = F.lit(NORTHING_OF_APEX) - y
     r = F.sqrt(dx * dx + dy * dy)
     longitude = F.lit(CENTRAL_MERIDIAN) + F.degrees(F.atan2(dx, dy) / F.lit(CONE_N))
-    chi = F.lit(math.pi / 2) - F.lit(2.0) * F.atan(F.pow(r / F.lit(CONE_C), F.lit(1.0 / CONE_N)))
+    t = F.pow(r / F.lit(CONE_C), F.lit(1.0 / CONE_N))
+    chi = F.lit(math.pi / 2) - F.lit(2.0) * F.atan(t)
     phi = chi
     for k, coef in enumerate(LATITUDE_SERIES, start=1):
         phi = phi + F.lit(coef) * F.sin(F.lit(2.0 * k) * chi)
+    # One step of the exact fixed-point equation (Snyder 7-9) removes the series' truncation error.
+    es = F.lit(ECCENTRICITY) * F.sin(phi)
+    phi = F.lit(math.pi / 2) - F.lit(2.0) * F.atan(
+        t * F.pow((F.lit(1.0) - es) / (F.lit(1.0) + es), F.lit(ECCENTRICITY / 2)))
     return longitude, F.degrees(phi)
 
 
