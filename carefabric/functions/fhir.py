@@ -11,6 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from carefabric.functions.text import present, value_or_null, xml_escape_text
+from carefabric.functions.xml import value_element
 
 # Fixed values written into the documents.
 XHTML_NS = "http://www.w3.org/1999/xhtml"
@@ -99,6 +100,31 @@ def coded_extensions(base: str) -> Column:
     return F.array_compact(F.array(*items))
 
 
+def extension_elements(base: str) -> Column:
+    """The same codings as :func:`coded_extensions`, shaped as FHIR extensions (url, valueCoding)."""
+    items = []
+    for code_col, display_col, suffix, system in EXTENSIONS:
+        code = F.col(code_col)
+        display = F.col(display_col) if display_col else F.lit(None).cast("string")
+        items.append(F.when(present(code), F.struct(
+            F.lit(base + suffix).alias("url"),
+            F.struct(F.lit(system).alias("system"), code.alias("code"), display.alias("display")).alias("valueCoding"))))
+    return F.array_compact(F.array(*items))
+
+
+def extensions_xml(base: str) -> Column:
+    """The facility's extensions as XML elements, in fixed order."""
+    parts = []
+    for code_col, display_col, suffix, system in EXTENSIONS:
+        code = F.col(code_col)
+        coding = F.concat(value_element("system", F.lit(system)), value_element("code", code),
+                          value_element("display", F.col(display_col)) if display_col else F.lit(""))
+        parts.append(F.when(present(code), F.concat(
+            F.lit(f'<extension url="{base + suffix}"><valueCoding>'), coding,
+            F.lit("</valueCoding></extension>"))).otherwise(F.lit("")))
+    return F.concat(*parts)
+
+
 def facility_identifiers(nofinesset: Column, dateouv: Column, siret: Column) -> Column:
     """Registry number with opening date, then the SIRET when present."""
     eg = F.struct(F.lit("official").alias("use"), F.lit(SYSTEM_FACILITY).alias("system"),

@@ -23,10 +23,6 @@ def wrap(name: str, inner: Column, attrs: Column | None = None) -> Column:
     return F.when(inner != "", F.concat(head, inner, F.lit(f"</{name}>"))).otherwise(F.lit(""))
 
 
-def join_all(arr: Column, render) -> Column:
-    return F.coalesce(F.array_join(F.transform(arr, render), ""), F.lit(""))
-
-
 def plain_decimal(x: Column) -> Column:
     """A double as a plain decimal string (never exponent notation)."""
     s = x.try_cast("decimal(38,15)").cast("string")
@@ -36,40 +32,3 @@ def plain_decimal(x: Column) -> Column:
 
 def number_element(name: str, x: Column) -> Column:
     return value_element(name, plain_decimal(x))
-
-
-def coding_xml(c: Column) -> Column:
-    return F.concat(value_element("system", c["system"]), value_element("code", c["code"]),
-                    value_element("display", c["display"]))
-
-
-def resource_xml(r: Column, namespace: str | None = None) -> Column:
-    """One FHIR resource struct as an XML element, children in schema order."""
-    children = F.concat(
-        value_element("id", r["id"]),
-        wrap("meta", value_element("lastUpdated", r["meta"]["lastUpdated"])),
-        F.when(r["text"].isNotNull(), F.concat(
-            F.lit("<text>"), value_element("status", r["text"]["status"]),
-            F.coalesce(r["text"]["div"], F.lit("")), F.lit("</text>"))).otherwise(F.lit("")),
-        join_all(r["extension"], lambda e: F.concat(
-            F.lit('<extension url="'), xml_escape_attr(e["url"]), F.lit('">'),
-            wrap("valueCoding", coding_xml(e["valueCoding"])), F.lit("</extension>"))),
-        join_all(r["identifier"], lambda i: wrap("identifier", F.concat(
-            value_element("use", i["use"]), value_element("system", i["system"]),
-            value_element("value", i["value"]),
-            wrap("period", value_element("start", i["period"]["start"]))))),
-        join_all(r["type"], lambda t: join_all(t["coding"], lambda c: F.concat(
-            F.lit("<type><coding>"), coding_xml(c), F.lit("</coding></type>")))),
-        value_element("name", r["name"]),
-        join_all(r["address"], lambda a: wrap("address", F.concat(
-            value_element("use", a["use"]), join_all(a["line"], lambda ln: value_element("line", ln)),
-            value_element("city", a["city"]), value_element("postalCode", a["postalCode"]),
-            value_element("state", a["state"])))),
-        wrap("partOf", value_element("reference", r["partOf"]["reference"])),
-        wrap("position", F.concat(number_element("longitude", r["position"]["longitude"]),
-                                  number_element("latitude", r["position"]["latitude"]))),
-        wrap("managingOrganization", value_element("reference", r["managingOrganization"]["reference"])),
-    )
-    ns = F.lit(f' xmlns="{namespace}"') if namespace else F.lit("")
-    name = r["resourceType"]
-    return F.concat(F.lit("<"), name, ns, F.lit(">"), children, F.lit("</"), name, F.lit(">"))

@@ -42,23 +42,28 @@ def concat_pieces(pieces: DataFrame, keys: list[str]) -> DataFrame:
 # ------------------------------------------------------------------ bundles
 
 def bundle_pieces(resources: DataFrame, chunk_size: int = DEFAULT_CHUNK) -> DataFrame:
-    """Pieces of every group's JSON and XML Bundle.
+    """Pieces of every group's JSON and XML Bundle, from one aggregation.
 
     ``resources`` holds ght_code, entry_pos, json and xml per resource.
-    Returns ght_code, format ('json' or 'xml'), piece, text.
+    Returns ght_code, format ('json' or 'xml'), piece, n (entries in the
+    piece) and text.
     """
-    json_chunks = ordered_join(resources, ["ght_code"], "entry_pos",
-                               F.concat(F.lit('{"resource":'), F.col("json"), F.lit("}")), ",", chunk_size)
-    xml_chunks = ordered_join(resources, ["ght_code"], "entry_pos",
-                              F.concat(F.lit("<entry><resource>"), F.col("xml"), F.lit("</resource></entry>")),
-                              "", chunk_size)
-    counts = json_chunks.groupBy("ght_code").agg(F.sum("n").alias("entry_count"))
-
-    json_body = json_chunks.select(
-        "ght_code", F.lit("json").alias("format"), F.col("chunk").alias("piece"),
-        F.concat(F.when(F.col("chunk") > 0, F.lit(",")).otherwise(F.lit("")), F.col("text")).alias("text"))
-    xml_body = xml_chunks.select("ght_code", F.lit("xml").alias("format"), F.col("chunk").alias("piece"), "text")
-
+    chunk = F.floor(F.col("entry_pos") / F.lit(chunk_size)).alias("chunk")
+    entry = F.struct(F.col("entry_pos").alias("p"),
+                     F.concat(F.lit('{"resource":'), F.col("json"), F.lit("}")).alias("j"),
+                     F.concat(F.lit("<entry><resource>"), F.col("xml"), F.lit("</resource></entry>")).alias("x"))
+    chunks = (resources.select("ght_code", chunk, entry.alias("e"))
+              .groupBy("ght_code", "chunk").agg(F.array_sort(F.collect_list("e")).alias("es"))
+              .select("ght_code", "chunk", F.size("es").cast("long").alias("n"),
+                      F.array_join(F.transform("es", lambda x: x["j"]), ",").alias("json"),
+                      F.array_join(F.transform("es", lambda x: x["x"]), "").alias("xml")))
+    body = chunks.select("ght_code", "chunk", "n", F.explode(F.array(
+        F.struct(F.lit("json").alias("format"),
+                 F.concat(F.when(F.col("chunk") > 0, F.lit(",")).otherwise(F.lit("")), F.col("json")).alias("text")),
+        F.struct(F.lit("xml").alias("format"), F.col("xml").alias("text")))).alias("b"))
+    body = body.select("ght_code", "b.format", F.col("chunk").alias("piece"), "n", "b.text")
+
+    counts = chunks.groupBy("ght_code").agg(F.sum("n").alias("entry_count"))
     header_json = F.regexp_replace(F.to_json(F.struct(
         F.lit("Bundle").alias("resourceType"), F.concat(F.lit("bundle-"), group_key("ght_code")).alias("id"),
         F.lit("document").alias("type"))), r"\}$", "")
@@ -73,21 +78,24 @@ def bundle_pieces(resources: DataFrame, chunk_size: int = DEFAULT_CHUNK) -> Data
         piece("json", FOOTER_PIECE, F.lit("]}")),
         piece("xml", HEADER_PIECE, xml_head),
         piece("xml", FOOTER_PIECE, F.lit("</Bundle>")),
-    )).alias("h")).select("ght_code", "h.*")
-    return heads.unionByName(json_body).unionByName(xml_body)
+    )).alias("h")).select("ght_code", "h.format", "h.piece", F.lit(0).cast("long").alias("n"), "h.text")
+    return heads.unionByName(body)
+
+
+def documents_from_pieces(pieces: DataFrame) -> DataFrame:
+    """ght_code, bundle_id, entry_count, json, xml: one row per group."""
+    rows = pieces.groupBy("ght_code").agg(
+        F.sum(F.when(F.col("format") == "json", F.col("n"))).alias("entry_count"),
+        F.array_sort(F.collect_list(F.struct("format", "piece", "text"))).alias("ps"))
+    def doc_text(fmt):
+        return F.array_join(F.transform(F.filter("ps", lambda x: x["format"] == fmt), lambda x: x["text"]), "")
+    return rows.select("ght_code", F.concat(F.lit("bundle-"), group_key("ght_code")).alias("bundle_id"),
+                       "entry_count", doc_text("json").alias("json"), doc_text("xml").alias("xml"))
 
 
 def bundle_documents(resources: DataFrame, chunk_size: int = DEFAULT_CHUNK) -> DataFrame:
     """ght_code, bundle_id, entry_count, json, xml: one row per group."""
-    pieces = bundle_pieces(resources, chunk_size)
-    docs = concat_pieces(pieces, ["ght_code", "format"])
-    counts = resources.groupBy("ght_code").agg(F.count(F.lit(1)).alias("entry_count"))
-    wide = docs.groupBy("ght_code").agg(
-        F.max(F.when(F.col("format") == "json", F.col("text"))).alias("json"),
-        F.max(F.when(F.col("format") == "xml", F.col("text"))).alias("xml"))
-    return (wide.join(counts, "ght_code")
-            .select("ght_code", F.concat(F.lit("bundle-"), group_key("ght_code")).alias("bundle_id"),
-                    "entry_count", "json", "xml"))
+    return documents_from_pieces(bundle_pieces(resources, chunk_size))
 
 
 def assemble_bundles(resources: DataFrame, chunk_size: int = DEFAULT_CHUNK) -> DataFrame:

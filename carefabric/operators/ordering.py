@@ -2,10 +2,10 @@
 
 A window partitioned by a key sends all of that key's rows to one task; a
 legal entity or a group may hold a third of all rows.  Instead, rows are cut
-into blocks of at most ``block_size`` consecutive order values.  Totals per
-block are pre-aggregated (map-side partial aggregation), a small window over
-block totals gives each block its offset, and a window over (key, block)
-— never more than ``block_size`` rows — gives the position inside the block.
+into blocks of at most ``block_size`` consecutive order values.  One window
+pass over (key, block) — never more than ``block_size`` rows — gives each
+row's position inside its block and the block's total; a small window over
+the block totals gives each block its offset.
 The result is exact and does not depend on partitioning.
 """
 
@@ -31,16 +31,19 @@ def exclusive_running_sums(df: DataFrame, partition_cols: list[str], order_col:
         tmp = tmp.withColumn(f"_w_{n}", sums[n].cast("long"))
     keys = [*partition_cols, "_blk"]
 
-    per_block = tmp.groupBy(*keys).agg(*[F.sum(f"_w_{n}").alias(f"_b_{n}") for n in names])
+    # One shuffle by (key, block): position inside the block and the block's total.
+    in_block = Window.partitionBy(*keys).orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    whole_block = Window.partitionBy(*keys)
+    local = tmp.select("*", *[F.coalesce(F.sum(f"_w_{n}").over(in_block), F.lit(0)).alias(f"_l_{n}")
+                              for n in names],
+                       *[F.sum(f"_w_{n}").over(whole_block).alias(f"_t_{n}") for n in names])
+    # Block totals are already partitioned by (key, block); only this small table moves again.
+    per_block = local.groupBy(*keys).agg(*[F.max(f"_t_{n}").alias(f"_b_{n}") for n in names])
     before_block = Window.partitionBy(*partition_cols).orderBy("_blk").rowsBetween(
         Window.unboundedPreceding, -1)
     offsets = per_block.select(
         *[F.col(k).alias(f"_k_{k}") for k in keys],
         *[F.coalesce(F.sum(f"_b_{n}").over(before_block), F.lit(0)).alias(f"_o_{n}") for n in names])
-
-    in_block = Window.partitionBy(*keys).orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
-    local = tmp.select("*", *[F.coalesce(F.sum(f"_w_{n}").over(in_block), F.lit(0)).alias(f"_l_{n}")
-                              for n in names])
     cond = [local[k].eqNullSafe(offsets[f"_k_{k}"]) for k in keys]
     joined = local.join(offsets, cond, "inner")
     return joined.select(*[local[c] for c in df.columns],

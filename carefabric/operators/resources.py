@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from carefabric.functions import fhir
 from carefabric.functions.geo import to_position
 from carefabric.functions.text import group_key, present, strip_ws, value_or_null
-from carefabric.functions.xml import resource_xml
+from carefabric.functions.xml import number_element, value_element, wrap
 from carefabric.operators.ordering import exclusive_running_sums
 from carefabric.operators.registry import first_geolocations
 from carefabric.operators.roster import entity_rows, group_display_name, group_summary, with_row_ordinal
@@ -152,10 +152,12 @@ def legal_entity_organizations(layout: Layout) -> DataFrame:
         fhir.reference(group_key("ght_code")).alias("part_of"))
 
 
-def facility_fields(pairs: DataFrame, extension_base: str = fhir.DEFAULT_EXTENSION_BASE) -> DataFrame:
+def facility_fields(pairs: DataFrame, extension_base: str = fhir.DEFAULT_EXTENSION_BASE,
+                    keep_codes: bool = False) -> DataFrame:
     """Every facility field of the documents, flat, one row per roster/facility pair."""
     line = F.col("ligneacheminement")
-    return pairs.select(
+    codes = [c for ext in fhir.EXTENSIONS for c in ext[:2] if c] if keep_codes else []
+    return pairs.select(*codes,
         "row_no", "line_no", "ght_code", "entry_pos", "finess", "nofinesset", "has_loc", "geo_matches",
         "geo_line_no", "coordxet", "coordyet", "sourcecoordet",
         F.concat(F.col("F"), F.lit("-"), F.col("nofinesset")).alias("id"),
@@ -183,10 +185,37 @@ def location_fields(fac: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------------ resource table
 
+def _identifier_xml(system: str, value, start=None):
+    period = wrap("period", value_element("start", start)) if start is not None else F.lit("")
+    return wrap("identifier", F.concat(value_element("use", F.lit("official")), value_element("system", F.lit(system)),
+                                       value_element("value", value), period))
+
+
+_PROVIDER_XML = ("<type><coding>" + "".join(f'<{k} value="{v}"/>' for k, v in zip(
+    ("system", "code", "display"), fhir.PROVIDER_CODING)) + "</coding></type>")
+
+
+def _text_xml(div_col):
+    return F.when(div_col.isNotNull(), F.concat(F.lit('<text><status value="generated"/>'), div_col,
+                                                F.lit("</text>"))).otherwise(F.lit(""))
+
+
+def _element(name: str, children) -> F.Column:
+    return F.concat(F.lit(f"<{name}>"), *children, F.lit(f"</{name}>"))
+
+
 def resource_table(layout: Layout, extension_base: str = fhir.DEFAULT_EXTENSION_BASE) -> DataFrame:
-    """Union of all resources: ght_code, kind, id, parent_id, entry_pos, row_no, line_no, resource."""
+    """Union of all resources.
+
+    Columns: ght_code, kind, id, parent_id, entry_pos, row_no, line_no, the
+    FHIR ``resource`` struct (its JSON form) and ``xml``, the resource as an
+    XML element in schema order.  Every field is built from flat columns with
+    native expressions (no per-element lambdas), so the projections stay in
+    generated code.
+    """
     nul_long = F.lit(None).cast("long")
-    groups = group_organizations(layout).select(
+    g = group_organizations(layout)
+    groups = g.select(
         "ght_code", F.lit("group").alias("kind"), "id", F.lit(None).cast("string").alias("parent_id"),
         F.lit(0).cast("long").alias("entry_pos"), nul_long.alias("row_no"), nul_long.alias("line_no"),
         make_resource(
@@ -194,58 +223,87 @@ def resource_table(layout: Layout, extension_base: str = fhir.DEFAULT_EXTENSION_
             identifier=F.array(_identifier(fhir.SYSTEM_GROUP, F.col("identifier_value"))),
             name=F.col("name"),
             address=F.when(F.col("state").isNotNull(), F.array(_address(state=F.col("state")))),
-        ).alias("resource"))
+        ).alias("resource"),
+        _element("Organization", [
+            value_element("id", F.col("id")), _text_xml(F.col("div")),
+            _identifier_xml(fhir.SYSTEM_GROUP, F.col("identifier_value")), value_element("name", F.col("name")),
+            wrap("address", value_element("state", F.col("state")))]).alias("xml"))
 
     e = layout.entities
+    e = e.select("*", fhir.div(fhir.legal_entity_narrative_text(F.col("finess"))).alias("div"),
+                 fhir.reference(group_key("ght_code")).alias("part_of"))
     entities = e.select(
         "ght_code", F.lit("legal_entity").alias("kind"), "id", group_key("ght_code").alias("parent_id"),
         "entry_pos", "row_no", nul_long.alias("line_no"),
         make_resource(
-            resourceType=F.lit("Organization"), id=F.col("id"),
-            text=_text(fhir.div(fhir.legal_entity_narrative_text(F.col("finess")))),
+            resourceType=F.lit("Organization"), id=F.col("id"), text=_text(F.col("div")),
             identifier=F.array(_identifier(fhir.SYSTEM_LEGAL_ENTITY, F.col("F"))),
             type=_provider_type(), name=F.col("etablissement"),
-            partOf=F.struct(fhir.reference(group_key("ght_code")).alias("reference")),
-        ).alias("resource"))
-
-    fac = facility_fields(layout.facilities, extension_base)
+            partOf=F.struct(F.col("part_of").alias("reference")),
+        ).alias("resource"),
+        _element("Organization", [
+            value_element("id", F.col("id")), _text_xml(F.col("div")),
+            _identifier_xml(fhir.SYSTEM_LEGAL_ENTITY, F.col("F")), F.lit(_PROVIDER_XML),
+            value_element("name", F.col("etablissement")),
+            wrap("partOf", value_element("reference", F.col("part_of")))]).alias("xml"))
+
+    fac = facility_fields(layout.facilities, extension_base, keep_codes=True)
     has_addr = (F.col("address_line").isNotNull() | F.col("city").isNotNull()
                 | F.col("postal_code").isNotNull())
+    siret_id = F.when(F.col("siret").isNotNull(), _identifier(fhir.SYSTEM_SIRET, F.col("siret")))
     facilities = fac.select(
         "ght_code", F.lit("facility").alias("kind"), "id", "parent_id", "entry_pos", "row_no", "line_no",
         make_resource(
             resourceType=F.lit("Organization"), id=F.col("id"),
             meta=F.when(F.col("last_updated").isNotNull(), F.struct(F.col("last_updated").alias("lastUpdated"))),
             text=_text(F.col("div")),
-            extension=F.transform("extensions", lambda x: F.struct(
-                x["url"].alias("url"),
-                F.struct(x["system"].alias("system"), x["code"].alias("code"),
-                         x["display"].alias("display")).alias("valueCoding"))),
-            identifier=F.transform(fhir.facility_identifiers(F.col("eg_value"), F.col("period_start"), F.col("siret")), lambda i: F.struct(
-                i["use"].alias("use"), i["system"].alias("system"), i["value"].alias("value"),
-                F.when(i["period_start"].isNotNull(), F.struct(i["period_start"].alias("start"))).alias("period"))),
+            extension=fhir.extension_elements(extension_base),
+            identifier=F.array_compact(F.array(
+                _identifier(fhir.SYSTEM_FACILITY, F.col("eg_value"), F.col("period_start")), siret_id)),
             type=_provider_type(), name=F.col("name"),
             address=F.when(has_addr, F.array(_address(
                 use=F.lit("work"),
                 line=F.when(F.col("address_line").isNotNull(), F.array("address_line")),
                 city=F.col("city"), postal_code=F.col("postal_code")))),
             partOf=F.struct(F.col("part_of").alias("reference")),
-        ).alias("resource"))
+        ).alias("resource"),
+        _element("Organization", [
+            value_element("id", F.col("id")),
+            wrap("meta", value_element("lastUpdated", F.col("last_updated"))),
+            _text_xml(F.col("div")),
+            fhir.extensions_xml(extension_base),
+            _identifier_xml(fhir.SYSTEM_FACILITY, F.col("eg_value"), F.col("period_start")),
+            F.when(F.col("siret").isNotNull(), _identifier_xml(fhir.SYSTEM_SIRET, F.col("siret"))).otherwise(F.lit("")),
+            F.lit(_PROVIDER_XML), value_element("name", F.col("name")),
+            F.when(has_addr, wrap("address", F.concat(
+                value_element("use", F.lit("work")), value_element("line", F.col("address_line")),
+                value_element("city", F.col("city")), value_element("postalCode", F.col("postal_code")))))
+            .otherwise(F.lit("")),
+            wrap("partOf", value_element("reference", F.col("part_of")))]).alias("xml"))
 
     loc = location_fields(fac)
+    has_pos = F.col("longitude").isNotNull()
     locations = loc.select(
         "ght_code", F.lit("location").alias("kind"), "id", "parent_id", "entry_pos", "row_no", "line_no",
         make_resource(
             resourceType=F.lit("Location"), id=F.col("id"),
-            position=F.when(F.col("longitude").isNotNull(), F.struct(
+            position=F.when(has_pos, F.struct(
                 F.col("longitude").alias("longitude"), F.col("latitude").alias("latitude"))),
             managingOrganization=F.struct(F.col("managing_organization").alias("reference")),
-        ).alias("resource"))
+        ).alias("resource"),
+        _element("Location", [
+            value_element("id", F.col("id")),
+            wrap("position", F.concat(number_element("longitude", F.col("longitude")),
+                                      number_element("latitude", F.col("latitude")))),
+            wrap("managingOrganization", value_element("reference", F.col("managing_organization")))]).alias("xml"))
     return groups.unionByName(entities).unionByName(facilities).unionByName(locations)
 
 
 def with_xml(resources: DataFrame, namespace: str | None = None) -> DataFrame:
-    return resources.withColumn("xml", resource_xml(F.col("resource"), namespace))
+    """Resource XML; with ``namespace``, each element declares it (standalone elements)."""
+    if namespace is None:
+        return resources
+    return resources.withColumn("xml", F.regexp_replace("xml", r"^<(\w+)>", f'<$1 xmlns="{namespace}">'))
 
 
 def with_json(resources: DataFrame) -> DataFrame:

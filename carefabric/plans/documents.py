@@ -10,7 +10,7 @@ from carefabric.functions.text import group_key
 from carefabric.operators import documents as doc
 from carefabric.operators import resources as res
 from carefabric.plans.resources import layout
-from carefabric.session import scratch_folder
+from carefabric.session import materialize, scratch_folder
 from carefabric.sinks.documents import write_pieces
 from carefabric.sources.tables import read_table
 
@@ -57,15 +57,19 @@ def generate_group_bundles(spark: SparkSession, folder: str, out_dir: str | None
     executors; the returned DataFrame holds whole documents.
     """
     resources = _resources(spark, folder, extension_base)
-    if write:
-        target = out_dir or scratch_folder(spark, "bundles")
-        written = write_bundle_files(resources, target)
-        written.count()
-    return doc.bundle_documents(resources)
+    if not write:
+        return doc.bundle_documents(resources)
+    # The pieces are stored once; the files and the returned documents both read them.
+    pieces = materialize(doc.bundle_pieces(resources), "bundle-pieces")
+    write_piece_files(pieces, out_dir or scratch_folder(spark, "bundles")).count()
+    return doc.documents_from_pieces(pieces)
 
 
 def write_bundle_files(resources: DataFrame, out_dir: str) -> DataFrame:
-    pieces = doc.bundle_pieces(resources)
+    return write_piece_files(doc.bundle_pieces(resources), out_dir)
+
+
+def write_piece_files(pieces: DataFrame, out_dir: str) -> DataFrame:
     named = pieces.select(F.concat("ght_code", F.lit("."), "format").alias("file_name"), "format",
                           F.concat(F.lit("bundle-"), group_key("ght_code")).alias("document_id"), "piece", "text")
     return write_pieces(named, out_dir)
@@ -97,9 +101,9 @@ def single_group_bundle(spark: SparkSession, folder: str, code: str | None = Non
         if roster.filter(F.col("ght_code") == F.lit(code)).limit(1).count() == 0:
             print(f"unknown group code: {code!r}")
         resources = resources.filter(F.col("ght_code") == F.lit(code))
-    target = out_dir or scratch_folder(spark, "bundles")
-    write_bundle_files(resources, target).count()
-    return doc.bundle_documents(resources)
+    pieces = materialize(doc.bundle_pieces(resources), "bundle-pieces")
+    write_piece_files(pieces, out_dir or scratch_folder(spark, "bundles")).count()
+    return doc.documents_from_pieces(pieces)
 
 
 def build_activity_code_system(spark: SparkSession, folder: str, version: str = doc.DEFAULT_VERSION,

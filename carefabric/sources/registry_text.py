@@ -55,21 +55,21 @@ def _fields(text: Column, names: list[str]) -> Column:
     return F.from_csv(text, schema.simpleString(), CSV_OPTIONS)
 
 
-def parse_facilities(records: DataFrame) -> DataFrame:
+def parse_facilities(records: DataFrame, keep: tuple[str, ...] = ("line_id", "delivery")) -> DataFrame:
     """Facility lines into the 32 named text fields; lines with more than 32 fields dropped."""
     fac = records.filter(F.col("record_type") == FACILITY_TAG)
     fac = fac.filter(field_count(F.col("text")) <= len(FACILITY_FIELDS))
     parsed = fac.select("*", _fields(F.col("text"), FACILITY_FIELDS).alias("f"))
-    return parsed.select("line_id", "delivery", *[value_or_null(F.col("f")[n]).alias(n) for n in FACILITY_FIELDS])
+    return parsed.select(*keep, *[value_or_null(F.col("f")[n]).alias(n) for n in FACILITY_FIELDS])
 
 
-def parse_geolocations(records: DataFrame) -> DataFrame:
+def parse_geolocations(records: DataFrame, keep: tuple[str, ...] = ("line_id", "delivery")) -> DataFrame:
     """Geolocation lines into key, numeric coordinates, source and date."""
     geo = records.filter(F.col("record_type") == GEO_TAG)
     geo = geo.filter(field_count(F.col("text")) <= len(GEO_FIELDS))
     parsed = geo.select("*", _fields(F.col("text"), GEO_FIELDS).alias("f"))
     return parsed.select(
-        "line_id", "delivery", value_or_null(F.col("f.nofinesset")).alias("nofinesset"),
+        *keep, value_or_null(F.col("f.nofinesset")).alias("nofinesset"),
         F.col("f.coordxet").try_cast("double").alias("coordxet"),
         F.col("f.coordyet").try_cast("double").alias("coordyet"),
         value_or_null(F.col("f.sourcecoordet")).alias("sourcecoordet"),
@@ -101,14 +101,12 @@ def ingest(lines: DataFrame) -> DataFrame:
 def accepted_facilities(lines: DataFrame) -> DataFrame:
     """Accepted facility records, parsed, with their file and line number."""
     c = classify_lines(lines).filter(F.col("accepted") & (F.col("record_type") == FACILITY_TAG))
-    parsed = parse_facilities(c.select("line_id", "delivery", "line_no", "record_type", "text"))
-    return parsed.join(c.select("line_id", "line_no"), "line_id")
+    return parse_facilities(c, keep=("line_id", "delivery", "line_no"))
 
 
 def accepted_geolocations(lines: DataFrame) -> DataFrame:
     c = classify_lines(lines).filter(F.col("accepted") & (F.col("record_type") == GEO_TAG))
-    parsed = parse_geolocations(c.select("line_id", "delivery", "line_no", "record_type", "text"))
-    return parsed.join(c.select("line_id", "line_no"), "line_id")
+    return parse_geolocations(c, keep=("line_id", "delivery", "line_no"))
 
 
 def quarantine(lines: DataFrame) -> DataFrame:
