@@ -62,3 +62,5 @@ LEFT JOIN ght_roster r ON r.ght_code = g.ght_code AND r.finess IS NOT NULL
 LEFT JOIN registry_facilities f ON f.nofinessej = r.finess
 GROUP BY g.ght_code
 """
+
+APPROX_DISTINCT_FACILITIES_SQL = APPROX_DISTINCT_EXACT_SQL

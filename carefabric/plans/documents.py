@@ -149,3 +149,17 @@ def write_documents(spark: SparkSession, folder: str, out_dir: str | None = None
 
 
 LEAF_CODES_SQL = "SELECT row_no, code, lib AS display FROM naf_codes WHERE length(code) = 6"
+
+DOCUMENT_COUNTS_SQL = """
+WITH g AS (SELECT nofinesset, count(*) AS n FROM registry_geo GROUP BY 1),
+e AS (SELECT * FROM ght_roster WHERE ght_code IS NOT NULL AND finess IS NOT NULL),
+p AS (SELECT e.ght_code, g.n IS NOT NULL AS has_loc
+      FROM e JOIN registry_facilities x ON x.nofinessej = e.finess LEFT JOIN g ON g.nofinesset = x.nofinesset),
+c AS (SELECT DISTINCT ght_code FROM ght_roster WHERE ght_code IS NOT NULL)
+SELECT c.ght_code, 'bundle-ght-' || replace(c.ght_code, '_', '-') AS document_id,
+       1 + (SELECT count(*) FROM e WHERE e.ght_code = c.ght_code)
+         + (SELECT count(*) + count(*) FILTER (WHERE has_loc) FROM p WHERE p.ght_code = c.ght_code) AS n_items
+FROM c
+UNION ALL
+SELECT NULL, 'APE', count(*) FROM naf_codes WHERE length(code) = 6
+"""

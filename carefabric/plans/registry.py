@@ -9,7 +9,7 @@ from carefabric.functions import fhir
 from carefabric.operators import registry as reg
 from carefabric.operators.resources import build_layout, facility_fields
 from carefabric.operators.roster import with_row_ordinal
-from carefabric.sources.tables import read_table
+from carefabric.sources.tables import FACILITY_FIELDS, read_table
 
 
 def _t(spark, folder, name):
@@ -191,3 +191,67 @@ SELECT line_no,
        CASE WHEN regexp_matches(ligneacheminement, '^[0-9]+\\s') THEN regexp_extract(ligneacheminement, '^[0-9]+\\s([^\\r\\n]*)', 1) END AS city
 FROM registry_facilities
 """
+
+_MISSING = "('NA', 'N/A', 'NULL', 'null', 'nan', 'NaN', 'None', 'n/a', '#N/A', '<NA>')"
+
+
+def _present_sql(c: str) -> str:
+    return f"CASE WHEN {c} IS NULL OR {c} = '' OR {c} IN {_MISSING} THEN NULL ELSE {c} END"
+
+
+LAST_UPDATED_SQL = f"""
+SELECT line_no, {_present_sql('datemaj')} || 'T00:00:00Z' AS last_updated FROM registry_facilities
+"""
+
+ADDRESS_LINES_SQL = f"""
+SELECT line_no, nullif(concat_ws(' ', {_present_sql('numvoie')}, {_present_sql('typvoie')},
+                                 {_present_sql('compvoie')}, {_present_sql('voie')}), '') AS line
+FROM registry_facilities
+"""
+
+DUPLICATE_FACILITY_RECORDS_SQL = f"""
+SELECT nofinesset, count(*) AS n_lines, min(line_no) AS first_line_no,
+       count(DISTINCT ({', '.join(FACILITY_FIELDS)})) = 1 AS identical
+FROM registry_facilities GROUP BY nofinesset HAVING count(*) >= 2
+"""
+
+REGISTRY_FIELD_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS field, CAST({pos} AS INTEGER) AS field_pos, count(*) AS n_rows, "
+    f"count(*) - count({_present_sql(name)}) AS n_missing, count(DISTINCT {_present_sql(name)}) AS n_distinct "
+    f"FROM registry_facilities"
+    for pos, name in enumerate(FACILITY_FIELDS, start=1))
+
+_GEO_PAIRS_CTE = """
+WITH r AS (SELECT *, row_number() OVER (ORDER BY row_no) - 1 AS row_ord FROM ght_roster),
+g AS (SELECT nofinesset, count(*) AS geo_matches, min(line_no) AS geo_line_no FROM registry_geo GROUP BY 1),
+p AS (SELECT r.row_no, r.ght_code, f.line_no, f.nofinesset, f.categetab, f.libcategetab,
+             coalesce(g.geo_matches, 0) AS geo_matches, x.coordxet, x.coordyet, x.sourcecoordet
+      FROM r JOIN registry_facilities f ON f.nofinessej = r.finess
+      LEFT JOIN g ON g.nofinesset = f.nofinesset LEFT JOIN registry_geo x ON x.line_no = g.geo_line_no
+      WHERE r.ght_code IS NOT NULL AND r.finess IS NOT NULL)
+"""
+
+FACILITIES_WITHOUT_LOCATION_SQL = _GEO_PAIRS_CTE + """
+SELECT row_no, line_no, nofinesset,
+       CASE WHEN geo_matches = 0 THEN 'no_geolocation' WHEN sourcecoordet IS NULL THEN 'missing_source'
+            ELSE 'missing_coordinates' END AS reason
+FROM p WHERE geo_matches = 0 OR sourcecoordet IS NULL OR coordxet IS NULL OR coordyet IS NULL
+          OR isnan(coordxet) OR isnan(coordyet)
+"""
+
+FACILITIES_PER_GROUP_SQL = _GEO_PAIRS_CTE + """
+SELECT c.ght_code,
+       (SELECT count(*) FROM r WHERE r.ght_code = c.ght_code AND r.finess IS NOT NULL) AS n_entities,
+       (SELECT count(*) FROM p WHERE p.ght_code = c.ght_code) AS n_facilities,
+       (SELECT count(DISTINCT nofinesset) FROM p WHERE p.ght_code = c.ght_code) AS n_distinct_facilities,
+       (SELECT count(*) FROM p WHERE p.ght_code = c.ght_code AND geo_matches > 0) AS n_locations
+FROM (SELECT DISTINCT ght_code FROM ght_roster WHERE ght_code IS NOT NULL) c
+"""
+
+FACILITIES_BY_CATEGORY_SQL = _GEO_PAIRS_CTE + """,
+l AS (SELECT ght_code, categetab, libcategetab, count(*) AS n FROM p GROUP BY ALL)
+SELECT ght_code, categetab,
+       first(libcategetab ORDER BY n DESC, libcategetab) FILTER (WHERE libcategetab IS NOT NULL) AS label,
+       sum(n) AS n_facilities
+FROM l GROUP BY ght_code, categetab
+"""

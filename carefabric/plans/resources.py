@@ -150,3 +150,95 @@ SELECT ght_code, row_number() OVER (PARTITION BY ght_code ORDER BY row_no NULLS
        AS entry_pos, kind, id
 FROM items
 """
+
+# Every resource with its parent, name and narrative, written independently of the Spark plan.
+_RESOURCES_CTE = r"""
+WITH r AS (SELECT *, row_number() OVER (ORDER BY row_no) - 1 AS row_ord,
+                  regexp_replace(finess, '^\s+|\s+$', '', 'g') AS f FROM ght_roster),
+gs AS (SELECT ght_code, first(ght_libelle ORDER BY row_no) AS label, first(region ORDER BY row_no) AS region,
+              count(*) AS n FROM r WHERE ght_code IS NOT NULL GROUP BY ght_code),
+g AS (SELECT nofinesset, count(*) AS n FROM registry_geo GROUP BY 1),
+e AS (SELECT * FROM r WHERE ght_code IS NOT NULL AND finess IS NOT NULL),
+p AS (SELECT e.ght_code, e.row_no, e.row_ord, e.f, e.finess, x.line_no, x.nofinesset, x.rs,
+             g.n IS NOT NULL AS has_loc
+      FROM e JOIN registry_facilities x ON x.nofinessej = e.finess LEFT JOIN g ON g.nofinesset = x.nofinesset),
+items AS (
+  SELECT ght_code, 0 AS lvl, NULL::BIGINT AS row_no, NULL::BIGINT AS line_no, 'group' AS kind,
+         'ght-' || replace(ght_code, '_', '-') AS id, NULL AS parent_id,
+         'GHT ' || upper(substr(label, 1, 1)) || lower(substr(label, 2)) AS name,
+         'GHT ' || label || ' - Région ' || region || ' - ' || n || ' établissements juridiques' AS t
+  FROM gs
+  UNION ALL
+  SELECT ght_code, 1, row_no, NULL, 'legal_entity', f || '-' || row_ord, 'ght-' || replace(ght_code, '_', '-'),
+         etablissement, 'Entité Juridique - finess ' || finess FROM e
+  UNION ALL
+  SELECT ght_code, 2, row_no, line_no, 'facility', f || '-' || nofinesset, f || '-' || row_ord, rs,
+         'Entité Géographique - finess ' || finess FROM p
+  UNION ALL
+  SELECT ght_code, 3, row_no, line_no, 'location', f || '-' || nofinesset || '-loc', f || '-' || nofinesset,
+         NULL, NULL FROM p WHERE has_loc),
+res AS (SELECT *, '<div xmlns="http://www.w3.org/1999/xhtml">'
+                  || replace(replace(replace(t, '&', '&amp;'), '<', '&lt;'), '>', '&gt;') || '</div>' AS div
+        FROM items)
+"""
+
+UNION_RESOURCES_SQL = _RESOURCES_CTE + "SELECT ght_code, kind, id, parent_id FROM res"
+
+HIERARCHY_LINKS_SQL = _RESOURCES_CTE + """
+SELECT ght_code, kind, id, CASE WHEN kind = 'location' THEN 'managingOrganization' ELSE 'partOf' END AS field,
+       'Organization/' || parent_id AS reference
+FROM res WHERE parent_id IS NOT NULL
+"""
+
+NARRATIVES_SQL = _RESOURCES_CTE + """
+SELECT ght_code, kind, id, 'generated' AS status, div FROM res WHERE kind <> 'location'
+"""
+
+GROUP_HIERARCHY_SQL = _RESOURCES_CTE + """
+SELECT ght_code, row_number() OVER (PARTITION BY ght_code ORDER BY row_no NULLS FIRST, line_no NULLS FIRST, lvl) - 1
+       AS entry_pos, kind, id, name, parent_id
+FROM res WHERE kind <> 'location'
+"""
+
+HIERARCHY_ANCESTORS_SQL = _RESOURCES_CTE + """,
+d AS (SELECT DISTINCT ght_code, id, parent_id FROM res WHERE parent_id IS NOT NULL),
+a2 AS (SELECT DISTINCT a.ght_code, a.id, b.parent_id AS anc FROM d a JOIN d b ON a.ght_code = b.ght_code AND a.parent_id = b.id),
+a3 AS (SELECT DISTINCT a.ght_code, a.id, b.parent_id AS anc FROM a2 a JOIN d b ON a.ght_code = b.ght_code AND a.anc = b.id),
+u AS (SELECT ght_code, id, parent_id AS ancestor_id, 1 AS distance FROM d
+      UNION ALL SELECT ght_code, id, anc, 2 FROM a2 UNION ALL SELECT ght_code, id, anc, 3 FROM a3)
+SELECT ght_code, id, ancestor_id, CAST(min(distance) AS INTEGER) AS distance FROM u GROUP BY ALL
+"""
+
+RESOURCE_IDS_SQL = r"""
+WITH r AS (SELECT *, row_number() OVER (ORDER BY row_no) - 1 AS row_ord,
+                  regexp_replace(finess, '^\s+|\s+$', '', 'g') AS f FROM ght_roster)
+SELECT r.row_no, x.line_no, 'bundle-ght-' || replace(ght_code, '_', '-') AS bundle_id,
+       'ght-' || replace(ght_code, '_', '-') AS group_id, f || '-' || row_ord AS entity_id,
+       CASE WHEN x.line_no IS NOT NULL THEN f || '-' || x.nofinesset END AS facility_id,
+       CASE WHEN x.line_no IS NOT NULL THEN f || '-' || x.nofinesset || '-loc' END AS location_id
+FROM r LEFT JOIN registry_facilities x ON x.nofinessej = r.finess
+WHERE r.ght_code IS NOT NULL AND r.finess IS NOT NULL
+"""
+
+LEGAL_ENTITY_ORGANIZATIONS_SQL = r"""
+WITH r AS (SELECT *, row_number() OVER (ORDER BY row_no) - 1 AS row_ord,
+                  regexp_replace(finess, '^\s+|\s+$', '', 'g') AS f FROM ght_roster)
+SELECT row_no, ght_code, f || '-' || row_ord AS id, etablissement AS name,
+       '<div xmlns="http://www.w3.org/1999/xhtml">Entité Juridique - finess '
+       || replace(replace(replace(finess, '&', '&amp;'), '<', '&lt;'), '>', '&gt;') || '</div>' AS div,
+       f AS identifier_value, 'Organization/ght-' || replace(ght_code, '_', '-') AS part_of
+FROM r WHERE ght_code IS NOT NULL AND finess IS NOT NULL
+"""
+
+GROUP_ORGANIZATIONS_SQL = """
+WITH gs AS (SELECT ght_code, first(ght_libelle ORDER BY row_no) AS label, first(region ORDER BY row_no) AS region,
+                   count(*) AS n FROM ght_roster WHERE ght_code IS NOT NULL GROUP BY ght_code)
+SELECT ght_code, 'ght-' || replace(ght_code, '_', '-') AS id,
+       'GHT ' || upper(substr(label, 1, 1)) || lower(substr(label, 2)) AS name,
+       '<div xmlns="http://www.w3.org/1999/xhtml">'
+       || replace(replace(replace('GHT ' || label || ' - Région ' || region || ' - ' || n
+                                  || ' établissements juridiques', '&', '&amp;'), '<', '&lt;'), '>', '&gt;')
+       || '</div>' AS div,
+       'ght-' || replace(ght_code, '_', '-') AS identifier_value, region AS state
+FROM gs
+"""

@@ -128,3 +128,18 @@ l AS (SELECT row_ord, ght_code, lpad(ght_code, CAST(greatest(8, length(ght_code)
 k AS (SELECT raw_line, min(row_ord) AS first_ord, first(ght_code ORDER BY row_ord) AS ght_code FROM l GROUP BY raw_line)
 SELECT row_number() OVER (ORDER BY first_ord) - 1 AS line_ord, ght_code, replace(raw_line, '_', '-') AS line FROM k
 """
+
+GROUP_NAMES_SQL = """
+SELECT DISTINCT ght_code, ght_libelle,
+       'GHT ' || upper(substr(ght_libelle, 1, 1)) || lower(substr(ght_libelle, 2)) AS name
+FROM ght_roster WHERE ght_code IS NOT NULL AND ght_libelle IS NOT NULL
+"""
+
+ROSTER_KEY_ANOMALIES_SQL = r"""
+WITH r AS (SELECT row_no, ght_code, finess, regexp_replace(finess, '^\s+|\s+$', '', 'g') AS f FROM ght_roster)
+SELECT row_no, 'missing_code' AS anomaly FROM r WHERE ght_code IS NULL
+UNION ALL SELECT row_no, 'underscore_code' FROM r WHERE contains(ght_code, '_')
+UNION ALL SELECT row_no, 'missing_finess' FROM r WHERE finess IS NULL
+UNION ALL SELECT row_no, 'padded_finess' FROM r WHERE finess <> f
+UNION ALL SELECT row_no, 'bad_finess_length' FROM r WHERE length(f) <> 9
+"""
