@@ -193,3 +193,18 @@ def build_code_system(nomenclature: DataFrame, version: str = DEFAULT_VERSION,
     ).select(F.lit(CODE_SYSTEM_ID).alias("id"), F.lit(CODE_SYSTEM_NAME).alias("name"), F.lit("draft").alias("status"),
              F.lit("complete").alias("content"), F.lit(version).alias("version"), F.lit(date).alias("date"),
              "concept_count", "concepts")
+
+
+def bundle_size_report(pieces: DataFrame) -> DataFrame:
+    """Per group document: entries, UTF-8 bytes of each format and number of chunks.
+
+    The largest group decides the memory one task needs to hold a whole
+    document, so this report is the input for sizing executors and the chunk
+    size.
+    """
+    body = F.col("piece").between(0, FOOTER_PIECE - 1)
+    return pieces.groupBy("ght_code").agg(
+        F.sum(F.when(F.col("format") == "json", F.col("n"))).alias("entry_count"),
+        F.sum(F.when(F.col("format") == "json", F.octet_length("text"))).alias("json_bytes"),
+        F.sum(F.when(F.col("format") == "xml", F.octet_length("text"))).alias("xml_bytes"),
+        F.count_if(body & (F.col("format") == "json")).alias("n_chunks"))

@@ -163,3 +163,9 @@ FROM c
 UNION ALL
 SELECT NULL, 'APE', count(*) FROM naf_codes WHERE length(code) = 6
 """
+
+
+def bundle_size_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Entries, bytes and chunks of every group document, largest first."""
+    return doc.bundle_size_report(doc.bundle_pieces(_resources(spark, folder))).orderBy(
+        F.col("json_bytes").desc(), "ght_code")

@@ -242,3 +242,28 @@ SELECT ght_code, 'ght-' || replace(ght_code, '_', '-') AS id,
        'ght-' || replace(ght_code, '_', '-') AS identifier_value, region AS state
 FROM gs
 """
+
+_MISSING = "('NA', 'N/A', 'NULL', 'null', 'nan', 'NaN', 'None', 'n/a', '#N/A', '<NA>')"
+
+
+def _p(c: str) -> str:
+    return f"CASE WHEN {c} IS NULL OR {c} = '' OR {c} IN {_MISSING} THEN NULL ELSE {c} END"
+
+
+FACILITY_ORGANIZATIONS_SQL = rf"""
+WITH r AS (SELECT *, row_number() OVER (ORDER BY row_no) - 1 AS row_ord,
+                  regexp_replace(finess, '^\s+|\s+$', '', 'g') AS f FROM ght_roster),
+p AS (SELECT r.row_no, r.row_ord, r.f, x.* EXCLUDE (commune) FROM r JOIN registry_facilities x ON x.nofinessej = r.finess
+      WHERE r.ght_code IS NOT NULL AND r.finess IS NOT NULL)
+SELECT row_no, line_no, f || '-' || nofinesset AS id, rs AS name, {_p('datemaj')} || 'T00:00:00Z' AS last_updated,
+       nofinesset AS eg_value, dateouv AS period_start, {_p('siret')} AS siret,
+       list_filter([{_p('codeape')}, {_p('categetab')}, {_p('categagretab')}, {_p('codemft')}, {_p('codesph')}],
+                   lambda x: x IS NOT NULL) AS extension_codes,
+       nullif(concat_ws(' ', {_p('numvoie')}, {_p('typvoie')}, {_p('compvoie')}, {_p('voie')}), '') AS address_line,
+       CASE WHEN regexp_matches(ligneacheminement, '^[0-9]+\s')
+            THEN regexp_extract(ligneacheminement, '^([0-9]+)\s', 1) END AS postal_code,
+       CASE WHEN regexp_matches(ligneacheminement, '^[0-9]+\s')
+            THEN regexp_extract(ligneacheminement, '^[0-9]+\s([^\r\n]*)', 1) END AS city,
+       'Organization/' || f || '-' || row_ord AS part_of
+FROM p
+"""

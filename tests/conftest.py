@@ -3,6 +3,7 @@ import os
 import pytest
 
 from carefabric.session import build_session, checkpoint_root
+from tests.built_tables import build_tables
 
 
 @pytest.fixture(scope="session")
@@ -29,3 +30,8 @@ def table_folders(root):
     if os.path.isdir(odd):
         folders.append(odd)
     return folders
+
+
+@pytest.fixture(scope="session")
+def tables(spark):
+    return build_tables(spark)
