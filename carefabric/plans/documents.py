@@ -17,7 +17,9 @@ from carefabric.sources.tables import read_table
 CODE_SYSTEM_FILE = "cs_ape"
 
 
-def _resources(spark, folder, extension_base=fhir.DEFAULT_EXTENSION_BASE, namespace=None):
+def serialised_resources(spark: SparkSession, folder: str, extension_base: str = fhir.DEFAULT_EXTENSION_BASE,
+                         namespace: str | None = None) -> DataFrame:
+    """The resource table of a folder with each resource's JSON and XML text."""
     r = res.resource_table(layout(spark, folder), extension_base)
     return res.with_json(res.with_xml(r, namespace))
 
@@ -56,7 +58,7 @@ def generate_group_bundles(spark: SparkSession, folder: str, out_dir: str | None
     The files are written from the document pieces, streamed per file on the
     executors; the returned DataFrame holds whole documents.
     """
-    resources = _resources(spark, folder, extension_base)
+    resources = serialised_resources(spark, folder, extension_base)
     if not write:
         return doc.bundle_documents(resources)
     # The pieces are stored once; the files and the returned documents both read them.
@@ -96,7 +98,7 @@ def single_group_bundle(spark: SparkSession, folder: str, code: str | None = Non
         top = (roster.filter(F.col("ght_code").isNotNull()).groupBy("ght_code").count()
                .orderBy(F.col("count").desc(), F.col("ght_code")).limit(1).collect())
         code = top[0]["ght_code"] if top else "all"
-    resources = _resources(spark, folder)
+    resources = serialised_resources(spark, folder)
     if code != "all":
         if roster.filter(F.col("ght_code") == F.lit(code)).limit(1).count() == 0:
             print(f"unknown group code: {code!r}")
@@ -118,7 +120,7 @@ def build_activity_code_system(spark: SparkSession, folder: str, version: str =
 
 def documents_to_json(spark: SparkSession, folder: str) -> DataFrame:
     """Every bundle and the code system as JSON text."""
-    bundles = doc.bundle_documents(_resources(spark, folder)).select(
+    bundles = doc.bundle_documents(serialised_resources(spark, folder)).select(
         F.col("bundle_id").alias("document_id"), "ght_code", "json")
     cs = doc.code_system_documents(read_table(spark, folder, "naf_codes")).select(
         F.lit(doc.CODE_SYSTEM_ID).alias("document_id"), F.lit(None).cast("string").alias("ght_code"), "json")
@@ -127,12 +129,12 @@ def documents_to_json(spark: SparkSession, folder: str) -> DataFrame:
 
 def resources_to_xml(spark: SparkSession, folder: str) -> DataFrame:
     """Every resource as a FHIR XML element."""
-    return _resources(spark, folder, namespace=fhir.FHIR_NS).select("ght_code", "id", "xml")
+    return serialised_resources(spark, folder, namespace=fhir.FHIR_NS).select("ght_code", "id", "xml")
 
 
 def bundles_to_xml(spark: SparkSession, folder: str) -> DataFrame:
     """Every group's XML Bundle document."""
-    return doc.bundle_documents(_resources(spark, folder)).select("ght_code", "xml")
+    return doc.bundle_documents(serialised_resources(spark, folder)).select("ght_code", "xml")
 
 
 def code_system_to_xml(spark: SparkSession, folder: str) -> DataFrame:
@@ -143,7 +145,7 @@ def code_system_to_xml(spark: SparkSession, folder: str) -> DataFrame:
 def write_documents(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Write every bundle and the code system as JSON and XML files; list the files written."""
     target = out_dir or scratch_folder(spark, "documents")
-    bundles = write_bundle_files(_resources(spark, folder), target)
+    bundles = write_bundle_files(serialised_resources(spark, folder), target)
     cs = write_code_system_files(read_table(spark, folder, "naf_codes"), target)
     return bundles.unionByName(cs).select("file_name", "format", "document_id")
 
@@ -167,5 +169,5 @@ SELECT NULL, 'APE', count(*) FROM naf_codes WHERE length(code) = 6
 
 def bundle_size_report(spark: SparkSession, folder: str) -> DataFrame:
     """Entries, bytes and chunks of every group document, largest first."""
-    return doc.bundle_size_report(doc.bundle_pieces(_resources(spark, folder))).orderBy(
+    return doc.bundle_size_report(doc.bundle_pieces(serialised_resources(spark, folder))).orderBy(
         F.col("json_bytes").desc(), "ght_code")
