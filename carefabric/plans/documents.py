@@ -128,8 +128,8 @@ def documents_to_json(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def resources_to_xml(spark: SparkSession, folder: str) -> DataFrame:
-    """Every resource as a FHIR XML element."""
-    return serialised_resources(spark, folder, namespace=fhir.FHIR_NS).select("ght_code", "id", "xml")
+    """Every resource as a FHIR XML element, exactly the text each Bundle embeds."""
+    return serialised_resources(spark, folder).select("ght_code", "id", "xml")
 
 
 def bundles_to_xml(spark: SparkSession, folder: str) -> DataFrame:

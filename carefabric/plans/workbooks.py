@@ -11,10 +11,14 @@ from carefabric.sources.tables import NOMENCLATURE_FIELDS, ROSTER_FIELDS
 NOMENCLATURE_SHEET = "NAF rév. 2"
 
 
-def read_roster(spark: SparkSession, workbook_folder: str, keep_extra: bool = False) -> DataFrame:
-    """Roster workbooks of a folder: first sheet, columns named by position, global row ordinal."""
+def read_roster(spark: SparkSession, workbook_folder: str) -> DataFrame:
+    """Roster workbooks of a folder: first sheet, columns named by position, global row ordinal.
+
+    Columns beyond the eight named ones are kept, as ``col_9`` and onwards.
+    """
     cells = wb.with_global_ordinal(wb.read_cells(spark, workbook_folder))
-    return wb.named_columns(cells, ROSTER_FIELDS, keep_extra)
+    extra = max(0, wb.widest_row(cells) - len(ROSTER_FIELDS))
+    return wb.named_columns(cells, ROSTER_FIELDS, extra)
 
 
 def read_nomenclature(spark: SparkSession, workbook_folder: str) -> DataFrame:
@@ -27,4 +31,4 @@ def read_nomenclature(spark: SparkSession, workbook_folder: str) -> DataFrame:
     checked = cells.withColumn("values", F.when(
         F.col("n_cols") == len(NOMENCLATURE_FIELDS), F.col("values")).otherwise(
         F.raise_error(F.lit(f"sheet {NOMENCLATURE_SHEET!r} must have {len(NOMENCLATURE_FIELDS)} columns"))))
-    return wb.named_columns(wb.with_global_ordinal(checked), NOMENCLATURE_FIELDS, keep_extra=False)
+    return wb.named_columns(wb.with_global_ordinal(checked), NOMENCLATURE_FIELDS)

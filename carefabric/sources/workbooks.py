@@ -111,9 +111,14 @@ def with_global_ordinal(cells: DataFrame) -> DataFrame:
     return cells.join(offsets, "path").withColumn("row_ord", F.col("offset") + F.col("local_row")).drop("offset")
 
 
-def named_columns(cells: DataFrame, names: list[str], keep_extra: bool = True, max_extra: int = 8) -> DataFrame:
-    """Name values by position; further columns are kept as ``col_9``, ``col_10``..."""
+def named_columns(cells: DataFrame, names: list[str], extra: int = 0) -> DataFrame:
+    """Name values by position; ``extra`` further columns are kept as ``col_9``, ``col_10``..."""
     cols = [F.col("values")[i].alias(n) for i, n in enumerate(names)]
-    if keep_extra:
-        cols += [F.col("values")[len(names) + i].alias(f"col_{len(names) + i + 1}") for i in range(max_extra)]
+    cols += [F.col("values")[len(names) + i].alias(f"col_{len(names) + i + 1}") for i in range(extra)]
     return cells.select("row_ord", *cols)
+
+
+def widest_row(cells: DataFrame) -> int:
+    """Number of columns of the widest row (one number computed by the cluster)."""
+    row = cells.agg(F.max(F.size("values")).alias("w")).first()
+    return int(row["w"] or 0)
