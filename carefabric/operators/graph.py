@@ -15,9 +15,6 @@ from pyspark.sql import functions as F
 from carefabric.functions.text import present
 from carefabric.session import checkpoint_root, materialize
 
-MAX_ROUNDS = 64
-
-
 def ancestors(edges: DataFrame, spark: SparkSession) -> DataFrame:
     """(ght_code, id, ancestor_id, distance) by following id -> parent_id edges.
 
@@ -31,7 +28,9 @@ def ancestors(edges: DataFrame, spark: SparkSession) -> DataFrame:
     found = links.withColumn("distance", F.lit(1))
     frontier = found
     distance = 1
-    while distance < MAX_ROUNDS:
+    # Each round adds the pairs one edge further; it ends when a round finds no new pair, which
+    # happens after at most the longest path's length (already found pairs are never revisited).
+    while True:
         step = (frontier.alias("f").join(links.alias("l"), (F.col("f.ght_code") == F.col("l.ght_code"))
                                          & (F.col("f.ancestor_id") == F.col("l.id")))
                 .select(F.col("f.ght_code").alias("ght_code"), F.col("f.id").alias("id"),
@@ -40,34 +39,37 @@ def ancestors(edges: DataFrame, spark: SparkSession) -> DataFrame:
         distance += 1
         new = materialize(new.withColumn("distance", F.lit(distance)), "ancestor-round")
         if new.isEmpty():
-            break
+            return found.select("ght_code", "id", "ancestor_id", F.col("distance").cast("int"))
         found = materialize(found.unionByName(new), "ancestor-found")
         frontier = new
-    return found.select("ght_code", "id", "ancestor_id", F.col("distance").cast("int"))
 
 
 def connected_components(memberships: DataFrame, spark: SparkSession) -> DataFrame:
     """Components of nodes linked by a shared value.
 
     ``memberships`` holds (node, value) pairs.  Every node gets the smallest
-    node of its component as label, by alternating a minimum over each value's
-    nodes and over each node's values until no label changes.  Returns
-    (node, label) for every node present.
+    node of its component as label.  Each round takes the minimum label over
+    each value's nodes and over each node's values, then lets every node jump
+    to its label's label, which halves label chains; rounds repeat until no
+    label changes, so long chains need only logarithmically many rounds.
+    Labels only decrease, so the loop ends.  Returns (node, label).
     """
     checkpoint_root(spark)
     pairs = materialize(memberships.select("node", "value").distinct(), "component-pairs")
     labels = materialize(pairs.select("node").distinct().withColumn("label", F.col("node")), "component-labels")
-    for _ in range(MAX_ROUNDS):
-        value_min = (pairs.join(labels, "node").groupBy("value").agg(F.min("label").alias("vlabel")))
-        proposed = (pairs.join(value_min, "value").groupBy("node").agg(F.min("vlabel").alias("plabel")))
-        updated = (labels.join(proposed, "node", "left")
-                   .select("node", F.least("label", F.coalesce("plabel", "label")).alias("label"),
-                           (F.coalesce("plabel", "label") < F.col("label")).alias("changed")))
-        updated = materialize(updated, "component-round")
+    while True:
+        value_min = pairs.join(labels, "node").groupBy("value").agg(F.min("label").alias("vlabel"))
+        proposed = pairs.join(value_min, "value").groupBy("node").agg(F.min("vlabel").alias("plabel"))
+        stepped = (labels.join(proposed, "node", "left")
+                   .select("node", F.least("label", F.coalesce("plabel", "label")).alias("label")))
+        hop = stepped.select(F.col("node").alias("label"), F.col("label").alias("hop"))
+        jumped = stepped.join(hop, "label", "left").select("node", F.least("label", F.coalesce("hop", "label")).alias("label"))
+        updated = materialize(
+            jumped.join(labels.select("node", F.col("label").alias("old")), "node")
+            .select("node", "label", (F.col("label") < F.col("old")).alias("changed")), "component-round")
         labels = updated.select("node", "label")
         if updated.filter("changed").isEmpty():
-            break
-    return labels
+            return labels
 
 
 def siret_clusters(facilities: DataFrame, spark: SparkSession) -> DataFrame:

@@ -105,17 +105,28 @@ def narratives(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def resource_ids(spark: SparkSession, folder: str) -> DataFrame:
-    """Bundle, group, entity, facility and location ids of every coded row and its facilities."""
+    """Bundle, group, entity, facility and location ids of every coded row and its facilities.
+
+    Rows with facilities come from an inner join, which adaptive execution can
+    split when one legal entity holds a large share of the registry; rows
+    without any facility come from an anti-join against the distinct legal
+    entity numbers.  Together they equal a left join without its skew.
+    """
     ro = with_row_ordinal(read_table(spark, folder, "ght_roster"))
-    ent = entity_rows(ro)
+    ent = entity_rows(ro).select("row_no", "row_ord", "ght_code", "finess", strip_ws("finess").alias("F"))
     fac = read_table(spark, folder, "registry_facilities").select("line_no", "nofinessej", "nofinesset")
-    j = ent.join(fac, ent["finess"] == fac["nofinessej"], "left")
-    stripped = strip_ws("finess")
-    facility_id = F.when(F.col("line_no").isNotNull(), F.concat(stripped, F.lit("-"), F.col("nofinesset")))
+    matched = ent.join(fac, ent["finess"] == fac["nofinessej"], "inner").select(
+        "row_no", "row_ord", "ght_code", "F", "line_no", "nofinesset")
+    held = fac.select(F.col("nofinessej").alias("held")).distinct()
+    alone = ent.join(held, ent["finess"] == held["held"], "left_anti").select(
+        "row_no", "row_ord", "ght_code", "F", F.lit(None).cast("long").alias("line_no"),
+        F.lit(None).cast("string").alias("nofinesset"))
+    j = matched.unionByName(alone)
+    facility_id = F.when(F.col("line_no").isNotNull(), F.concat(F.col("F"), F.lit("-"), F.col("nofinesset")))
     return j.select(
         "row_no", "line_no", F.concat(F.lit("bundle-"), group_key("ght_code")).alias("bundle_id"),
         group_key("ght_code").alias("group_id"),
-        F.concat(stripped, F.lit("-"), F.col("row_ord").cast("string")).alias("entity_id"),
+        F.concat(F.col("F"), F.lit("-"), F.col("row_ord").cast("string")).alias("entity_id"),
         facility_id.alias("facility_id"), F.concat(facility_id, F.lit("-loc")).alias("location_id"))
 
 

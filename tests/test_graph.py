@@ -58,3 +58,11 @@ def test_ancestors_with_depth_and_repeats(spark):
            ancestors(spark.createDataFrame(edges, "ght_code string, id string, parent_id string"), spark).collect()}
     assert got == {("G", "e1", "g"): 1, ("G", "f1", "e1"): 1, ("G", "f1", "g"): 2, ("G", "l1", "f1"): 1,
                    ("G", "l1", "e1"): 2, ("G", "l1", "g"): 3, ("H", "e1", "h"): 1}
+
+
+def test_long_chain_converges(spark):
+    # A chain of 300 nodes linked pairwise: far longer than any fixed round count would allow.
+    pairs = [(f"n{i:04d}", f"v{i}") for i in range(300)] + [(f"n{i + 1:04d}", f"v{i}") for i in range(300)]
+    got = {r["node"]: r["label"] for r in
+           connected_components(spark.createDataFrame(pairs, "node string, value string"), spark).collect()}
+    assert set(got.values()) == {"n0000"} and len(got) == 301
