@@ -29,18 +29,6 @@ from carefabric.operators.registry import first_geolocations
 from carefabric.operators.roster import entity_rows, group_display_name, group_summary, with_row_ordinal
 
 CODING = "struct<system:string,code:string,display:string>"
-RESOURCE_DDL = (
-    "struct<resourceType:string,id:string,meta:struct<lastUpdated:string>,"
-    "text:struct<status:string,div:string>,"
-    f"extension:array<struct<url:string,valueCoding:{CODING}>>,"
-    "identifier:array<struct<use:string,system:string,value:string,period:struct<start:string>>>,"
-    f"type:array<struct<coding:array<{CODING}>>>,"
-    "name:string,"
-    "address:array<struct<use:string,line:array<string>,city:string,postalCode:string,state:string>>,"
-    "partOf:struct<reference:string>,"
-    "position:struct<longitude:double,latitude:double>,"
-    "managingOrganization:struct<reference:string>>"
-)
 _FIELD_DDL = {
     "resourceType": "string", "id": "string", "meta": "struct<lastUpdated:string>",
     "text": "struct<status:string,div:string>",

@@ -66,16 +66,3 @@ SCHEMAS: dict[str, T.StructType] = {
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one staged table ``{folder}/{name}.parquet`` with its explicit schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{folder.rstrip('/')}/{name}.parquet")
-
-
-class Tables:
-    """Lazy access to the staged tables of one folder."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.folder = folder
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name in SCHEMAS:
-            return read_table(self.spark, self.folder, name)
-        raise AttributeError(name)
