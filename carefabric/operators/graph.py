@@ -9,6 +9,8 @@ label through a bipartite (node, shared value) graph.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,28 +21,30 @@ def ancestors(edges: DataFrame, spark: SparkSession) -> DataFrame:
     """(ght_code, id, ancestor_id, distance) by following id -> parent_id edges.
 
     ``edges`` holds ght_code, id, parent_id; rows without a parent are roots.
-    The shortest distance is kept when several paths exist.
+    Round d stores the pairs first reached at distance d; a pair already found
+    at a shorter distance is dropped, so the shortest distance is kept when
+    several paths exist.  The loop ends when a round finds no new pair, which
+    happens after at most the longest path's length, cycles included.
     """
     checkpoint_root(spark)
-    links = (edges.filter(F.col("parent_id").isNotNull())
-             .select("ght_code", "id", F.col("parent_id").alias("ancestor_id")).distinct())
-    links = materialize(links, "ancestor-links")
-    found = links.withColumn("distance", F.lit(1))
-    frontier = found
+    links = materialize(edges.filter(F.col("parent_id").isNotNull())
+                        .select("ght_code", "id", F.col("parent_id").alias("ancestor_id")).distinct(),
+                        "ancestor-links")
+    rounds = [links.withColumn("distance", F.lit(1))]
+    frontier = links
     distance = 1
-    # Each round adds the pairs one edge further; it ends when a round finds no new pair, which
-    # happens after at most the longest path's length (already found pairs are never revisited).
     while True:
+        found = reduce(DataFrame.unionByName, rounds)
         step = (frontier.alias("f").join(links.alias("l"), (F.col("f.ght_code") == F.col("l.ght_code"))
                                          & (F.col("f.ancestor_id") == F.col("l.id")))
                 .select(F.col("f.ght_code").alias("ght_code"), F.col("f.id").alias("id"),
                         F.col("l.ancestor_id").alias("ancestor_id")).distinct())
-        new = step.join(found, ["ght_code", "id", "ancestor_id"], "left_anti")
+        new = step.join(found.select("ght_code", "id", "ancestor_id"), ["ght_code", "id", "ancestor_id"], "left_anti")
         distance += 1
-        new = materialize(new.withColumn("distance", F.lit(distance)), "ancestor-round")
+        new = materialize(new, "ancestor-round")
         if new.isEmpty():
             return found.select("ght_code", "id", "ancestor_id", F.col("distance").cast("int"))
-        found = materialize(found.unionByName(new), "ancestor-found")
+        rounds.append(new.withColumn("distance", F.lit(distance)))
         frontier = new
 
 
