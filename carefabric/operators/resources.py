@@ -87,9 +87,22 @@ class Layout:
 
 
 def build_layout(roster: DataFrame, facilities: DataFrame, geo: DataFrame,
-                 roster_ord: DataFrame | None = None) -> Layout:
-    """Join roster, registry and geolocations and place every resource in its document."""
+                 roster_ord: DataFrame | None = None, codes: DataFrame | None = None) -> Layout:
+    """Join roster, registry and geolocations and place every resource in its document.
+
+    With ``codes`` (a DataFrame with a ``ght_code`` column), only those groups
+    are built: row ordinals still come from the whole roster, but entities,
+    their facilities and the facilities' geolocations are cut down to the
+    requested groups before any placement work.
+    """
     ro = roster_ord if roster_ord is not None else with_row_ordinal(roster)
+    if codes is not None:
+        wanted = codes.select("ght_code").distinct()
+        ro = ro.join(wanted, "ght_code", "left_semi")
+        roster = roster.join(wanted, "ght_code", "left_semi")
+        held = entity_rows(ro).select(F.col("finess").alias("nofinessej")).distinct()
+        facilities = facilities.join(held, "nofinessej", "left_semi")
+        geo = geo.join(facilities.select("nofinesset").distinct(), "nofinesset", "left_semi")
 
     fgeo = (facilities.select("line_no", *FACILITY_COLUMNS)
             .join(first_geolocations(geo), "nofinesset", "left")

@@ -18,9 +18,9 @@ CODE_SYSTEM_FILE = "cs_ape"
 
 
 def serialised_resources(spark: SparkSession, folder: str, extension_base: str = fhir.DEFAULT_EXTENSION_BASE,
-                         namespace: str | None = None) -> DataFrame:
-    """The resource table of a folder with each resource's JSON and XML text."""
-    r = res.resource_table(layout(spark, folder), extension_base)
+                         namespace: str | None = None, codes: DataFrame | None = None) -> DataFrame:
+    """The resource table of a folder with each resource's JSON and XML text (optionally of some groups)."""
+    r = res.resource_table(layout(spark, folder, codes), extension_base)
     return res.with_json(res.with_xml(r, namespace))
 
 
@@ -98,11 +98,13 @@ def single_group_bundle(spark: SparkSession, folder: str, code: str | None = Non
         top = (roster.filter(F.col("ght_code").isNotNull()).groupBy("ght_code").count()
                .orderBy(F.col("count").desc(), F.col("ght_code")).limit(1).collect())
         code = top[0]["ght_code"] if top else "all"
-    resources = serialised_resources(spark, folder)
-    if code != "all":
+    if code == "all":
+        resources = serialised_resources(spark, folder)
+    else:
         if roster.filter(F.col("ght_code") == F.lit(code)).limit(1).count() == 0:
             print(f"unknown group code: {code!r}")
-        resources = resources.filter(F.col("ght_code") == F.lit(code))
+        wanted = spark.createDataFrame([(code,)], "ght_code string")
+        resources = serialised_resources(spark, folder, codes=wanted)
     pieces = materialize(doc.bundle_pieces(resources), "bundle-pieces")
     write_piece_files(pieces, out_dir or scratch_folder(spark, "bundles")).count()
     return doc.documents_from_pieces(pieces)

@@ -14,10 +14,11 @@ from carefabric.operators.roster import entity_rows, with_row_ordinal
 from carefabric.sources.tables import read_table
 
 
-def layout(spark: SparkSession, folder: str) -> res.Layout:
+def layout(spark: SparkSession, folder: str, codes: DataFrame | None = None) -> res.Layout:
+    """The document layout of every group, or only of the groups listed in ``codes``."""
     return res.build_layout(read_table(spark, folder, "ght_roster"),
                             read_table(spark, folder, "registry_facilities"),
-                            read_table(spark, folder, "registry_geo"))
+                            read_table(spark, folder, "registry_geo"), codes=codes)
 
 
 def resource_table(spark: SparkSession, folder: str,

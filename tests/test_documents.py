@@ -122,3 +122,12 @@ def test_assemble_bundles_lists_ids_in_order(tables):
     assert got["XYZ-02"]["entry_kinds"] == ["group", "legal_entity", "facility", "location"]
     assert got["ABC_01"]["entry_ids"][0] == "ght-ABC-01" and len(got["ABC_01"]["entry_ids"]) == 10
     assert r.filter(F.col("ght_code").isNull()).count() == 0
+
+
+def test_building_some_groups_equals_filtering_all(spark, tables):
+    roster, fac, geo = tables
+    full = res.resource_table(res.build_layout(roster, fac, geo)).filter(F.col("ght_code") == "ABC_01")
+    codes = spark.createDataFrame([("ABC_01",)], "ght_code string")
+    part = res.resource_table(res.build_layout(roster, fac, geo, codes=codes))
+    cols = ["ght_code", "entry_pos", "kind", "id", "parent_id", "xml"]
+    assert sorted(map(tuple, full.select(cols).collect())) == sorted(map(tuple, part.select(cols).collect()))

@@ -41,3 +41,13 @@ def test_unknown_single_group_writes_nothing(spark, small):
     out = tempfile.mkdtemp(prefix="carefabric-one-")
     assert documents.single_group_bundle(spark, small, code="AAA-99", out_dir=out).count() == 0
     assert [n for n in os.listdir(out) if not n.startswith(".")] == []
+
+
+def test_single_group_equals_full_build(spark, small):
+    out = tempfile.mkdtemp(prefix="carefabric-single-")
+    one = documents.single_group_bundle(spark, small, out_dir=out).collect()
+    assert len(one) == 1
+    code = one[0]["ght_code"]
+    full = {r["ght_code"]: r for r in documents.generate_group_bundles(spark, small, write=False).collect()}
+    assert one[0].asDict() == full[code].asDict()
+    assert sorted(os.listdir(out)) == sorted([f"{code}.json", f"{code}.xml"])
