@@ -72,3 +72,22 @@ def materialize(df, name: str = "stage"):
     path = scratch_folder(spark, name)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+def scale_settings(input_bytes: int, total_cores: int, target_partition_bytes: int = 128 << 20) -> dict:
+    """Shuffle and scan settings for a cluster, sized from the input volume.
+
+    Shuffle partitions are chosen so that each holds about
+    ``target_partition_bytes`` of input (at least two waves of the cores, so
+    stragglers and lost executors cost one small task, not a large one), and
+    scan splits match that size.  Adaptive execution then coalesces
+    partitions that turn out small and splits skewed ones.
+    """
+    by_volume = -(-input_bytes // target_partition_bytes)
+    partitions = max(2 * total_cores, by_volume)
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * target_partition_bytes),
+    }

@@ -91,3 +91,11 @@ def test_plain_decimals_never_use_exponents(spark):
     df = spark.createDataFrame([(0.0005,), (-3.25,), (6600000.0,), (46.5,)], "x double")
     got = [r["s"] for r in df.select(plain_decimal(F.col("x")).alias("s")).collect()]
     assert got == ["0.0005", "-3.25", "6600000", "46.5"]
+
+
+def test_scale_settings_size_partitions_from_input():
+    from carefabric.session import scale_settings
+    big = scale_settings(100 << 40, 8000)
+    assert int(big["spark.sql.shuffle.partitions"]) == (100 << 40) // (128 << 20)
+    small = scale_settings(1 << 20, 8)
+    assert small["spark.sql.shuffle.partitions"] == "16"
