@@ -22,6 +22,7 @@ GEO_TAG = "geolocalisation"
 CSV_OPTIONS = {"sep": ";", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 
 _QUOTED = r'"(?:[^"]|"")*"'
+_DECIMAL = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 
 
 def decoded_text(line: Column) -> Column:
@@ -50,6 +51,11 @@ def split_records(lines: DataFrame) -> DataFrame:
     return t.filter(F.col("record_type").isNotNull()).select("line_id", "delivery", "line_no", "record_type", "text")
 
 
+def decimal(text: Column) -> Column:
+    """A decimal number written as text; anything else (including 'NaN' or empty) is null."""
+    return F.when(text.rlike(_DECIMAL), text.try_cast("double"))
+
+
 def _fields(text: Column, names: list[str]) -> Column:
     schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
     return F.from_csv(text, schema.simpleString(), CSV_OPTIONS)
@@ -70,8 +76,8 @@ def parse_geolocations(records: DataFrame, keep: tuple[str, ...] = ("line_id", "
     parsed = geo.select("*", _fields(F.col("text"), GEO_FIELDS).alias("f"))
     return parsed.select(
         *keep, value_or_null(F.col("f.nofinesset")).alias("nofinesset"),
-        F.col("f.coordxet").try_cast("double").alias("coordxet"),
-        F.col("f.coordyet").try_cast("double").alias("coordyet"),
+        decimal(F.col("f.coordxet")).alias("coordxet"),
+        decimal(F.col("f.coordyet")).alias("coordyet"),
         value_or_null(F.col("f.sourcecoordet")).alias("sourcecoordet"),
         value_or_null(F.col("f.datemaj")).alias("datemaj"))
 
