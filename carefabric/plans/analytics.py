@@ -64,3 +64,14 @@ GROUP BY g.ght_code
 """
 
 APPROX_DISTINCT_FACILITIES_SQL = APPROX_DISTINCT_EXACT_SQL
+
+FACILITY_SIRET_CLUSTERS_SQL = """
+WITH RECURSIVE m AS (
+  SELECT DISTINCT nofinesset AS node, siret AS value FROM registry_facilities
+  WHERE siret IS NOT NULL AND siret <> ''
+    AND siret NOT IN ('NA', 'N/A', 'NULL', 'null', 'nan', 'NaN', 'None', 'n/a', '#N/A', '<NA>')),
+link AS (SELECT DISTINCT a.node AS a, b.node AS b FROM m a JOIN m b ON a.value = b.value),
+reach(node, other) AS (SELECT a, b FROM link UNION SELECT r.node, l.b FROM reach r JOIN link l ON l.a = r.other),
+c AS (SELECT node, min(other) AS cluster_id, count(DISTINCT other) AS cluster_size FROM reach GROUP BY node)
+SELECT node AS nofinesset, cluster_id, cluster_size FROM c WHERE cluster_size >= 2
+"""

@@ -9,7 +9,7 @@ from carefabric.functions import fhir
 from carefabric.functions.text import group_key
 from carefabric.operators import documents as doc
 from carefabric.operators import resources as res
-from carefabric.plans.resources import layout
+from carefabric.plans.resources import ORDER_ENTRIES_SQL, layout
 from carefabric.session import materialize, scratch_folder
 from carefabric.sinks.documents import write_pieces
 from carefabric.sources.tables import read_table
@@ -173,3 +173,19 @@ def bundle_size_report(spark: SparkSession, folder: str) -> DataFrame:
     """Entries, bytes and chunks of every group document, largest first."""
     return doc.bundle_size_report(doc.bundle_pieces(serialised_resources(spark, folder))).orderBy(
         F.col("json_bytes").desc(), "ght_code")
+
+ASSEMBLE_BUNDLES_SQL = "WITH e AS (" + ORDER_ENTRIES_SQL + """)
+SELECT ght_code, 'bundle-ght-' || replace(ght_code, '_', '-') AS bundle_id, 'document' AS type,
+       list(id ORDER BY entry_pos) AS entry_ids, list(kind ORDER BY entry_pos) AS entry_kinds
+FROM e GROUP BY ght_code
+"""
+
+WRITE_DOCUMENTS_SQL = """
+WITH c AS (SELECT DISTINCT ght_code FROM ght_roster
+           WHERE ght_code IS NOT NULL AND NOT contains(ght_code, '/') AND NOT contains(ght_code, '\\')
+             AND ght_code NOT IN ('', '.', '..'))
+SELECT ght_code || '.' || fmt AS file_name, fmt AS format, 'bundle-ght-' || replace(ght_code, '_', '-') AS document_id
+FROM c, (VALUES ('json'), ('xml')) f(fmt)
+UNION ALL
+SELECT 'cs_ape.' || fmt, fmt, 'APE' FROM (VALUES ('json'), ('xml')) f(fmt)
+"""
