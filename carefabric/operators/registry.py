@@ -65,15 +65,15 @@ def registry_field_profile(facilities: DataFrame) -> DataFrame:
     map-side, so a field with one dominant value does not load one task.
     """
     stacked = facilities.select(F.explode(F.array(*[
-        F.struct(F.lit(name).alias("field"), F.lit(pos).alias("field_pos"),
-                 F.when(present(name), F.col(name)).alias("value"))
+        F.struct(F.lit(pos).alias("field_pos"), F.when(present(name), F.col(name)).alias("value"))
         for pos, name in enumerate(FACILITY_FIELDS, start=1)])).alias("f")).select("f.*")
-    per_value = stacked.groupBy("field", "field_pos", "value").agg(F.count(F.lit(1)).alias("n"))
-    return (per_value.groupBy("field", "field_pos").agg(
+    per_value = stacked.groupBy("field_pos", "value").agg(F.count(F.lit(1)).alias("n"))
+    names = F.element_at(F.array(*[F.lit(n) for n in FACILITY_FIELDS]), F.col("field_pos"))
+    return (per_value.groupBy("field_pos").agg(
         F.sum("n").alias("n_rows"),
         F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).alias("n_missing"),
         F.count("value").alias("n_distinct"))
-        .select("field", F.col("field_pos").cast("int"), "n_rows", "n_missing", "n_distinct"))
+        .select(names.alias("field"), F.col("field_pos").cast("int"), "n_rows", "n_missing", "n_distinct"))
 
 
 def duplicate_facility_records(facilities: DataFrame) -> DataFrame:
