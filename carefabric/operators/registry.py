@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carefabric.functions.geo import is_lambert93, to_position
-from carefabric.functions.text import present
+from carefabric.functions.text import present, value_or_null
 from carefabric.operators.roster import entity_rows
 from carefabric.sources.tables import FACILITY_FIELDS
 
@@ -76,6 +76,29 @@ def registry_field_profile(facilities: DataFrame) -> DataFrame:
         .select(names.alias("field"), F.col("field_pos").cast("int"), "n_rows", "n_missing", "n_distinct"))
 
 
+def department_coverage(roster: DataFrame, facilities: DataFrame) -> DataFrame:
+    """Per department, the stock's facility numbers and the share that lands in a group bundle.
+
+    A facility's department and its label come from its last stock line (on
+    equal line numbers, the larger values).  A facility is in a bundle when
+    any of its lines names the legal entity of a coded roster row.  Roster
+    numbers are made distinct before the semi-join, so an entity repeated on
+    many roster rows does not multiply facility lines.
+    """
+    dept, label = value_or_null("departement"), value_or_null("libdepartement")
+    last = (facilities.filter(F.col("nofinesset").isNotNull()).groupBy("nofinesset")
+            .agg(F.max_by(F.struct(dept.alias("d"), label.alias("l")),
+                          F.struct("line_no", F.coalesce(dept, F.lit("")), F.coalesce(label, F.lit("")))).alias("v")))
+    entities = entity_rows(roster).select(F.col("finess").alias("nofinessej")).distinct()
+    covered = (facilities.join(entities, "nofinessej", "left_semi").select("nofinesset").distinct()
+               .withColumn("in_bundle", F.lit(True)))
+    per_dept = (last.join(covered, "nofinesset", "left")
+                .groupBy(F.col("v.d").alias("departement"))
+                .agg(F.min("v.l").alias("libdepartement"), F.count(F.lit(1)).alias("n_facilities"),
+                     F.count("in_bundle").alias("n_in_bundles")))
+    return per_dept.withColumn("share", F.col("n_in_bundles") / F.col("n_facilities"))
+
+
 def duplicate_facility_records(facilities: DataFrame) -> DataFrame:
     """Facility numbers on several lines; identical when all 32 fields agree."""
     per_version = facilities.groupBy(*FACILITY_FIELDS).agg(

@@ -119,6 +119,12 @@ def facilities_by_category_per_group(spark: SparkSession, folder: str) -> DataFr
     ).select("ght_code", "categetab", "label", "n_facilities")
 
 
+def department_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each department's facilities that appear in some group bundle, to spot
+    regions the roster misses."""
+    return reg.department_coverage(_t(spark, folder, "ght_roster"), _t(spark, folder, "registry_facilities"))
+
+
 def facilities_per_group(spark: SparkSession, folder: str) -> DataFrame:
     """Legal entities, facilities (with and without repeats) and locations of every group."""
     roster = _t(spark, folder, "ght_roster")
@@ -255,3 +261,17 @@ SELECT ght_code, categetab,
        sum(n) AS n_facilities
 FROM l GROUP BY ght_code, categetab
 """
+
+DEPARTMENT_COVERAGE_SQL = f"""
+WITH d AS (SELECT nofinesset, line_no, {_present_sql("departement")} AS d, {_present_sql("libdepartement")} AS l
+           FROM registry_facilities WHERE nofinesset IS NOT NULL),
+last AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY nofinesset
+                                 ORDER BY line_no DESC, coalesce(d, '') DESC, coalesce(l, '') DESC) AS k FROM d)
+         WHERE k = 1),
+c AS (SELECT DISTINCT nofinesset FROM registry_facilities
+      WHERE nofinessej IN (SELECT finess FROM ght_roster WHERE ght_code IS NOT NULL AND finess IS NOT NULL))
+SELECT last.d AS departement, min(last.l) AS libdepartement, count(*) AS n_facilities,
+       count(c.nofinesset) AS n_in_bundles, count(c.nofinesset) / count(*) AS share
+FROM last LEFT JOIN c ON c.nofinesset = last.nofinesset
+GROUP BY last.d
+"""
