@@ -27,6 +27,7 @@ from carefabric.functions.xml import number_element, value_element, wrap
 from carefabric.operators.ordering import exclusive_running_sums
 from carefabric.operators.registry import first_geolocations
 from carefabric.operators.roster import entity_rows, group_display_name, group_summary, with_row_ordinal
+from carefabric.session import materialize
 
 CODING = "struct<system:string,code:string,display:string>"
 _FIELD_DDL = {
@@ -87,13 +88,20 @@ class Layout:
 
 
 def build_layout(roster: DataFrame, facilities: DataFrame, geo: DataFrame,
-                 roster_ord: DataFrame | None = None, codes: DataFrame | None = None) -> Layout:
+                 roster_ord: DataFrame | None = None, codes: DataFrame | None = None,
+                 store: bool = False) -> Layout:
     """Join roster, registry and geolocations and place every resource in its document.
 
     With ``codes`` (a DataFrame with a ``ght_code`` column), only those groups
     are built: row ordinals still come from the whole roster, but entities,
     their facilities and the facilities' geolocations are cut down to the
     requested groups before any placement work.
+
+    With ``store``, the parts that many resource kinds share (facilities with
+    their first geolocation, placed entities, placed facilities) are written
+    once under the shared checkpoint folder and read back.  Every later branch
+    then starts from stored rows instead of scanning and joining the registry
+    again, and a lost executor's work is read back rather than recomputed.
     """
     ro = roster_ord if roster_ord is not None else with_row_ordinal(roster)
     if codes is not None:
@@ -108,6 +116,8 @@ def build_layout(roster: DataFrame, facilities: DataFrame, geo: DataFrame,
             .join(first_geolocations(geo), "nofinesset", "left")
             .withColumn("geo_matches", F.coalesce("geo_matches", F.lit(0)))
             .withColumn("has_loc", F.col("geo_matches") > 0))
+    if store:
+        fgeo = materialize(fgeo, "layout-facilities")
     placed = exclusive_running_sums(fgeo, ["nofinessej"], "line_no", {
         "fac_before": F.lit(1), "loc_before": F.col("has_loc").cast("long")})
     sizes = fgeo.groupBy(F.col("nofinessej").alias("size_key")).agg(
@@ -122,11 +132,15 @@ def build_layout(roster: DataFrame, facilities: DataFrame, geo: DataFrame,
                      (F.col("before") + 1).alias("entry_pos"),
                      strip_ws("finess").alias("F"))
     ent = ent.withColumn("id", F.concat(F.col("F"), F.lit("-"), F.col("row_ord").cast("string")))
+    if store:
+        ent = materialize(ent, "layout-entities")
 
     pairs = ent.select("row_no", "row_ord", "ght_code", "finess", "F", F.col("id").alias("entity_id"),
                        F.col("entry_pos").alias("entity_pos"))
     pairs = pairs.join(placed, pairs["finess"] == placed["nofinessej"], "inner")
     pairs = pairs.withColumn("entry_pos", F.col("entity_pos") + 1 + F.col("fac_before") + F.col("loc_before"))
+    if store:
+        pairs = materialize(pairs, "layout-pairs")
 
     summary = group_summary(roster)
     return Layout(ro, summary, ent, pairs)

@@ -19,8 +19,12 @@ CODE_SYSTEM_FILE = "cs_ape"
 
 def serialised_resources(spark: SparkSession, folder: str, extension_base: str = fhir.DEFAULT_EXTENSION_BASE,
                          namespace: str | None = None, codes: DataFrame | None = None) -> DataFrame:
-    """The resource table of a folder with each resource's JSON and XML text (optionally of some groups)."""
-    r = res.resource_table(layout(spark, folder, codes), extension_base)
+    """The resource table of a folder with each resource's JSON and XML text (optionally of some groups).
+
+    Every resource kind reads the same placed entities and facilities, so the
+    layout's shared parts are stored once rather than rebuilt per kind.
+    """
+    r = res.resource_table(layout(spark, folder, codes, store=True), extension_base)
     return res.with_json(res.with_xml(r, namespace))
 
 

@@ -14,11 +14,14 @@ from carefabric.operators.roster import entity_rows, with_row_ordinal
 from carefabric.sources.tables import read_table
 
 
-def layout(spark: SparkSession, folder: str, codes: DataFrame | None = None) -> res.Layout:
-    """The document layout of every group, or only of the groups listed in ``codes``."""
+def layout(spark: SparkSession, folder: str, codes: DataFrame | None = None, store: bool = False) -> res.Layout:
+    """The document layout of every group, or only of the groups listed in ``codes``.
+
+    With ``store``, its shared parts are kept as tables under the checkpoint folder.
+    """
     return res.build_layout(read_table(spark, folder, "ght_roster"),
                             read_table(spark, folder, "registry_facilities"),
-                            read_table(spark, folder, "registry_geo"), codes=codes)
+                            read_table(spark, folder, "registry_geo"), codes=codes, store=store)
 
 
 def resource_table(spark: SparkSession, folder: str,
