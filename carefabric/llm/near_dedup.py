@@ -31,6 +31,7 @@ from carefabric.session import materialize
 BUCKET_ROWS = 4000          # classes of a bucket that one task compares by their sketches
 BLOCK_CLASSES = 2000        # classes, and shingles, of a cluster that one task compares in full
 BLOCK_SHINGLES = 1_000_000
+BROADCAST_ROWS = 1_000_000  # a counted table of ids up to this length is sent to every task
 
 
 @dataclass(frozen=True)
@@ -133,6 +134,16 @@ def signatures(docs: DataFrame, settings: Settings) -> DataFrame:
         sign, "doc_id long, text_key long, n_shingles long, class_hi long, class_lo long, bands array<long>, sketch binary")
 
 
+def by_key(rows: DataFrame, *keys: str) -> DataFrame:
+    """Rows with equal keys together and sorted, in as many partitions as a shuffle has.
+
+    The number is fixed because comparing takes long for few bytes, which adaptive
+    execution would pack into too few tasks.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(partitions, *keys).sortWithinPartitions(*keys)
+
+
 def grouped(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
     """Runs of rows with equal keys, over batches sorted by the keys; many small groups come per batch."""
     rest = None
@@ -185,7 +196,7 @@ def spread_out(n: int, reached_by) -> Iterator[tuple[int, int, int]]:
 
 def candidate_links(classes: DataFrame, settings: Settings) -> DataFrame:
     """(node, value): classes under a common value may be similar.  One row per class and bucket at most."""
-    rows = classes.select("node", "sketch", F.explode("bands").alias("bucket"))
+    rows = classes.select("node", F.explode("bands").alias("bucket"))
     counts = rows.groupBy("bucket").agg(F.count(F.lit(1)).alias("bucket_rows")).filter("bucket_rows > 1")
     shared = rows.join(counts, "bucket")
     # The clusters may hold false links, so a bucket too large for one task is linked as a whole.
@@ -197,14 +208,15 @@ def candidate_links(classes: DataFrame, settings: Settings) -> DataFrame:
             nodes = group.column("node").to_numpy()
             bits = np.frombuffer(b"".join(group.column("sketch").to_pylist()), dtype=np.uint64).reshape(len(nodes), -1)
             near = lambda k: np.bitwise_count(bits ^ bits[k]).sum(axis=1, dtype=np.int64) <= most
-            pairs = [(start, node) for start, node, _ in spread_out(len(nodes), near) if start != node]
-            if pairs:
-                start, node = np.array(pairs).T
-                yield pa.RecordBatch.from_arrays([pa.array(nodes[node]), pa.array(nodes[start])], ["node", "value"])
+            start, node, _ = np.array(list(spread_out(len(nodes), near))).T
+            linked = np.bincount(start, minlength=len(nodes))[start] > 1
+            if linked.any():
+                yield pa.RecordBatch.from_arrays([pa.array(nodes[node[linked]]), pa.array(nodes[start[linked]])], ["node", "value"])
 
-    small = (shared.filter(F.col("bucket_rows") <= BUCKET_ROWS).select("bucket", "node", "sketch")
-             .repartition("bucket").sortWithinPartitions("bucket", "node").mapInArrow(link, "node long, value long").distinct())
-    return small.unionByName(small.select(F.col("value").alias("node"), "value").distinct()).unionByName(large)
+    small = (shared.filter(F.col("bucket_rows") <= BUCKET_ROWS).select("bucket", "node")
+             .join(classes.select("node", "sketch"), "node"))
+    small = by_key(small, "bucket").mapInArrow(link, "node long, value long")
+    return small.unionByName(large)
 
 
 class SharedShingles:
@@ -241,8 +253,8 @@ def linked_in_groups(members: DataFrame, keys: list[str], settings: Settings) ->
             yield pa.RecordBatch.from_arrays(
                 [*keys_of, pa.array(nodes[node]), pa.array(nodes[start]), pa.array(links)], [*keys, "node", "part", "links"])
 
-    return (members.select(*keys, "node", "text").repartition(*keys).sortWithinPartitions(*keys)
-            .mapInArrow(compare, ", ".join(f"{k} long" for k in keys) + ", node long, part long, links long"))
+    return by_key(members.select(*keys, "node", "text"), *keys).mapInArrow(
+        compare, ", ".join(f"{k} long" for k in keys) + ", node long, part long, links long")
 
 
 def confirmed_parts(clusters: DataFrame, texts: DataFrame, settings: Settings) -> DataFrame:
@@ -306,9 +318,11 @@ def near_duplicates(docs: DataFrame, settings: Settings = Settings()) -> DataFra
         .withColumn("node", F.xxhash64("class_hi", "class_lo")), "near-classes")
     clusters = connected_components(candidate_links(classes, settings), spark).withColumnRenamed("label", "cluster")
     clusters = materialize(clusters.join(classes, "node").select("node", "cluster", "n_shingles", "sample.*"), "near-clusters")
+    wanted = clusters.select("node", F.col("doc_id").alias("id"), F.col("text_key").alias("key"))
+    if clusters.count() <= BROADCAST_ROWS:
+        wanted = F.broadcast(wanted)
     texts = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"), "text")
-             .join(clusters.select("node", F.col("doc_id").alias("id"), F.col("text_key").alias("key")),
-                   F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key")))
+             .join(wanted, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key")))
              .select("node", "text"))
     parts = confirmed_parts(clusters, texts, settings)
     least = (parts.join(classes.select("node", "least_id"), "node")
