@@ -333,3 +333,22 @@ def near_duplicates(docs: DataFrame, settings: Settings = Settings()) -> DataFra
     own = F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("component_id"))
     return (result.select("doc_id", "n_shingles", own.alias("component_id"))
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False))))
+
+
+def keep_one_of_each(docs: DataFrame, settings: Settings = Settings()) -> DataFrame:
+    """docs with one document of each group of near duplicates, the one with the smallest doc_id.
+
+    Texts without words stay, and so do clean documents.  A row without doc_id stays only where
+    its group has no row with one.  Of rows that repeat both doc_id and text, one stays.
+    """
+    # Stands in for a missing id, and is larger than real ones.
+    stand_in = F.shiftrightunsigned(F.xxhash64("text"), 2) + F.lit(1 << 62)
+    known = docs.withColumn("_id", F.coalesce(F.col("doc_id").cast("long"), stand_in))
+    found = materialize(near_duplicates(known.select(F.col("_id").alias("doc_id"), "text"), settings), "near-found")
+    gone = found.filter("not kept").select(F.col("doc_id").alias("_id"), F.lit(True).alias("_gone")).distinct()
+    if gone.count() <= BROADCAST_ROWS:
+        gone = F.broadcast(gone)
+    left = known.join(gone, "_id", "left_anti")
+    if not found.groupBy("doc_id").count().filter("count > 1").isEmpty():
+        left = left.dropDuplicates(["_id", "text"])
+    return left.select(*docs.columns)
