@@ -5,7 +5,7 @@ similar if their Jaccard similarity reaches the threshold, and of similar lines
 
 Words are ordered by rarity.  Two similar sets must share a word among the first few of each
 (prefix filter), have sizes that allow the similarity (length filter), and leave enough words
-behind the shared one (positional filter).  A 64-bit map of each set bounds the difference of a
+behind the shared one (positional filter).  A 128-bit map of each set bounds the difference of a
 pair from below, which rules most others out.  What remains is verified on the full sets.
 Families of many similar lines first lose what resembles the earliest line with the same rare
 words, so that no family is compared pair by pair.  Everything is an expression over columns.
@@ -21,8 +21,10 @@ from pyspark.sql import functions as F
 from carefabric.session import materialize
 
 CELLS = 1 << 13            # word counts are kept for so many groups of words
-FAMILY_WORDS = 3           # rarest words of a line through which it meets the earliest such line
+FAMILY_WORDS = 2           # rarest words of a line through which it meets the earliest such line
 BROADCAST_ROWS = 1_000_000
+MAPS = ("map_1", "map_2")  # the two halves of a set's map
+LONG = (1 << 16) - 1       # sizes and places from here on count as this many, and longer sets skip the filters by place
 
 
 def _words(line: Column) -> Column:
@@ -50,23 +52,25 @@ def _word_set(line: Column, rarity: Column) -> Column:
     return F.sort_array(F.array_distinct(F.transform(_words(line), number)))
 
 
-def _near(a: str, b: str, similarity: float) -> Column:
+def _near(a: dict[str, Column], b: dict[str, Column], similarity: float) -> Column:
     """Sizes and maps allow the similarity: |A - B| + |B - A| <= (1 - t) / (1 + t) * (|A| + |B|)."""
-    n, m = F.col(f"{a}.size"), F.col(f"{b}.size")
-    differing = F.bit_count(F.col(f"{a}.map").bitwiseXOR(F.col(f"{b}.map")))
+    n, m = a["size"], b["size"]
+    differing = sum(F.bit_count(a[m].bitwiseXOR(b[m])) for m in MAPS)
     return ((F.least(n, m) >= similarity * F.greatest(n, m) - 1e-9)
             & (differing <= (1 - similarity) / (1 + similarity) * (n + m) + 1e-9))
 
 
-def _later_of_similar(pairs: DataFrame, classes: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
+def _later_of_similar(pairs: DataFrame, classes: DataFrame, lines: DataFrame, rarity: Column, similarity: float) -> DataFrame:
     """Of each pair (a, b) of classes that is similar on the full sets, the class whose first line is later."""
     pairs = materialize(pairs.distinct(), "line-pairs")
-    wanted = materialize(pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct().join(classes.select("class", "first"), "class"), "line-wanted")
-    keys = wanted.select("class", "first", F.col("first.doc_id").alias("id"), F.col("first.line_no").alias("no"))
+    wanted = materialize(pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct()
+                         .join(classes.select("class", "first"), "class"), "line-wanted")
+    keys = wanted.select("class", "first", F.col("first.doc_id").alias("_id"), F.col("first.line_no").alias("_no"),
+                         F.col("first.text_key").alias("_key"))
     if wanted.count() <= BROADCAST_ROWS:
         keys = F.broadcast(keys)
-    sets = materialize(lines.join(keys, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("line_no") == F.col("no")) & (lines["class"] == keys["class"]))
-                       .select(keys["class"], "first", "words").dropDuplicates(["class"]), "line-sets")
+    found = lines.join(keys, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("line_no") == F.col("_no")) & (F.col("text_key") == F.col("_key")))
+    sets = materialize(found.select("class", "first", _word_set(F.col("line"), rarity).alias("words")), "line-sets").dropDuplicates(["class"])
     both = (pairs.join(sets.select(F.col("class").alias("a"), F.col("first").alias("first_a"), F.col("words").alias("words_a")), "a")
             .join(sets.select(F.col("class").alias("b"), F.col("first").alias("first_b"), F.col("words").alias("words_b")), "b"))
     shared = F.size(F.array_intersect("words_a", "words_b"))
@@ -77,38 +81,54 @@ def _later_of_similar(pairs: DataFrame, classes: DataFrame, lines: DataFrame, si
 def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """(doc_id, text_key, removed): the numbers of the lines to remove from each document that has any."""
     rarity = _rarity(docs)
-    split = docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    lines = (split.filter(F.btrim("line", F.lit(" \t\x0b\f\r")) != "")
-             .select("doc_id", "text_key", "line_no", _word_set(F.col("line"), rarity).alias("words"))
-             .withColumn("class", F.xxhash64("words")))
+    lines = (docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+             .filter(F.btrim("line", F.lit(" \t\x0b\f\r")) != ""))
     size = F.size("words")
     prefix = F.slice("words", F.lit(1), (size - F.ceil(similarity * size - 1e-9) + 1).cast("int"))
-    word_map = F.aggregate("words", F.lit(0).cast("long"), lambda m, w: m.bitwiseXOR(
-        F.call_function("shiftleft", F.lit(1).cast("long"), w.bitwiseAND(F.lit(63)).cast("int"))))
+    word_maps = [F.aggregate("words", F.lit(0).cast("long"), lambda m, w: m.bitwiseXOR(F.when(
+        F.shiftright(w, 6).bitwiseAND(F.lit(1)) == half, F.call_function("shiftleft", F.lit(1).cast("long"), w.bitwiseAND(F.lit(63)).cast("int")))
+        .otherwise(F.lit(0).cast("long")))).alias(name) for half, name in enumerate(MAPS)]
+    measured = materialize(
+        lines.select("doc_id", "text_key", "line_no", _word_set(F.col("line"), rarity).alias("words"))
+        .select("doc_id", "text_key", "line_no", F.xxhash64("words").alias("class"), size.alias("size"),
+                *word_maps, prefix.alias("prefix")), "line-measures")
     order = F.struct("doc_id", "line_no", "text_key")
-    classes = materialize(lines.groupBy("class").agg(
-        F.min(F.struct(order.alias("first"), size.alias("size"), word_map.alias("map"), prefix.alias("prefix"))).alias("c"))
-        .select("class", "c.*"), "line-classes")
-
-    met = classes.select("class", "first", "size", "map", F.explode(F.slice("prefix", 1, FAMILY_WORDS)).alias("word"))
-    earliest = met.groupBy("word").agg(F.min(F.struct("first", "class", "size", "map")).alias("e"), F.count(F.lit(1)).alias("n"))
-    earliest = earliest.filter("n > 1").select("word", "e.*")
-    family = (met.alias("x").join(earliest.alias("y"), "word").filter((F.col("x.class") != F.col("y.class")) & _near("x", "y", similarity))
-              .select(F.col("x.class").alias("a"), F.col("y.class").alias("b")))
-    removed = materialize(_later_of_similar(family, classes, lines, similarity), "line-family")
+    classes = materialize(measured.groupBy("class").agg(F.min(F.struct(order.alias("first"), "size", *MAPS, "prefix")).alias("c"))
+                          .select("class", "c.*"), "line-classes")
 
-    rest = (classes.join(removed, "class", "left_anti")
-            .select("class", "size", "map", F.posexplode("prefix").alias("place", "word")))
-    x, y = rest.alias("x"), rest.alias("y")
-    least_shared = F.ceil(similarity / (1 + similarity) * (F.col("x.size") + F.col("y.size")) - 1e-9)
-    enough_left = F.least(F.col("x.size") - F.col("x.place"), F.col("y.size") - F.col("y.place")) >= least_shared - F.least("x.place", "y.place")
-    pairs = (x.join(y, (F.col("x.word") == F.col("y.word")) & (F.col("x.class") < F.col("y.class")) & enough_left & _near("x", "y", similarity))
-             .select(F.col("x.class").alias("a"), F.col("y.class").alias("b")))
-    removed = removed.unionByName(_later_of_similar(pairs, classes, lines, similarity)).distinct().withColumn("gone", F.lit(True))
+    met = classes.select("class", F.col("first.doc_id").alias("doc_id"), "size", *MAPS, F.explode(F.slice("prefix", 1, FAMILY_WORDS)).alias("word"))
+    earliest = met.groupBy("word").agg(F.min(F.struct("doc_id", "class", "size", *MAPS)).alias("e")).select("word", "e.*")
+    own, other = ({c: F.col(f"{name}.{c}") for c in ("class", "size", *MAPS)} for name in "xy")
+    family = (met.alias("x").join(earliest.alias("y"), "word").filter((own["class"] != other["class"]) & _near(own, other, similarity))
+              .select(F.col("x.class").alias("a"), F.col("y.class").alias("b")))
+    removed = materialize(_later_of_similar(family, classes, lines, rarity, similarity), "line-family")
+
+    # A row per word of a prefix is the bulk of what is shuffled, so word, place and size share a
+    # number.  Both sides read one shuffle: what only concerns y also names x, to stay behind it.
+    entries = (classes.join(removed, "class", "left_anti").select("class", "size", *MAPS, F.posexplode("prefix").alias("place", "word"))
+               .select("class", *MAPS, F.shiftleft("word", 32).bitwiseOR(F.shiftleft(F.least("place", F.lit(LONG)).cast("long"), 16))
+                       .bitwiseOR(F.least("size", F.lit(LONG)).cast("long")).alias("entry")))
+
+    def side(name: str) -> dict[str, Column]:
+        entry = F.col(f"{name}.entry")
+        return {"word": F.shiftrightunsigned(entry, 32), "place": F.shiftrightunsigned(entry, 16).bitwiseAND(F.lit(LONG)),
+                "size": entry.bitwiseAND(F.lit(LONG)), **{m: F.col(f"{name}.{m}") for m in MAPS}, "class": F.col(f"{name}.class")}
+
+    x, y = side("x"), side("y")
+    # x is the larger set of a pair.  Fewer of the smaller set's words can be the first shared one.
+    larger = (x["size"] > y["size"]) | (x["size"] == y["size"]) & (x["class"] != y["class"])
+    both_share = 2 * similarity / (1 + similarity)
+    first_shared = y["place"] <= F.least(x["size"], y["size"]) - F.ceil(both_share * F.least(x["size"], y["size"]) - 1e-9)
+    least_shared = F.ceil(both_share / 2 * (x["size"] + y["size"]) - 1e-9)
+    enough_left = F.least(x["size"] - x["place"], y["size"] - y["place"]) >= least_shared - F.least(x["place"], y["place"])
+    possible = (x["size"] == LONG) | first_shared & enough_left
+    pairs = (entries.alias("x").join(entries.alias("y"), (x["word"] == y["word"]) & larger & possible & _near(x, y, similarity))
+             .select(F.least(x["class"], y["class"]).alias("a"), F.greatest(x["class"], y["class"]).alias("b")))
+    removed = removed.unionByName(_later_of_similar(pairs, classes, lines, rarity, similarity)).distinct().withColumn("gone", F.lit(True))
 
     fate = classes.select("class", "first").join(removed, "class", "left")
-    return (lines.select("doc_id", "text_key", "line_no", "class").join(fate, "class")
-            .filter(F.col("gone") | (F.struct("doc_id", "line_no", "text_key") != F.col("first")))
+    return (measured.select("doc_id", "text_key", "line_no", "class").join(fate, "class")
+            .filter(F.col("gone") | (order != F.col("first")))
             .groupBy("doc_id", "text_key").agg(F.collect_set("line_no").alias("removed")))
 
 
