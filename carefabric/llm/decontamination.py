@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from carefabric.llm.columns import pack, unpack
 from carefabric.llm.flat_text import ALPHANUMERIC_WORD, WordHasher, text_slices, word_bounds
 
 WINDOW = 10                  # consecutive item words that count as leaked
@@ -188,8 +189,9 @@ def remove_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, mo
     A passage goes from its first to its last word, with a line break in its place.  Clean
     documents stay as they are, as do null and empty texts.
     """
-    columns = docs.columns
-    found = find_leaks(docs, benchmark, window)
+    packed = pack(docs, "doc_id", "text")
+    columns = packed.columns
+    found = find_leaks(packed, benchmark, window)
     found = found.filter(F.size("leaked_words") <= most_leaked * F.col("n_words"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -206,4 +208,4 @@ def remove_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, mo
             yield pa.RecordBatch.from_arrays(
                 [pa.array(texts, pa.string()) if c == "text" else batch.column(c) for c in columns], columns)
 
-    return found.mapInArrow(cut, docs.schema)
+    return unpack(found.mapInArrow(cut, packed.schema), docs)

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from carefabric.llm.columns import pack, unpack
 from carefabric.session import materialize
 
 MARKUP = re.compile(
@@ -125,7 +126,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
     Null, empty and text-free pages get an empty text.  Pages without url share one host.
     """
     host = F.coalesce(F.regexp_extract(F.lower("url"), r"^[a-z][a-z0-9+.-]*://([^/?#]*)", 1), F.lit(""))
-    pages = pages.drop("text").withColumn("_host", host)
+    source, pages = pages, pack(pages, "url", "html").withColumn("_host", host)
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -145,4 +146,4 @@ def extract_text(pages: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(n) for n in schema.names[:-1]), pa.array(texts, pa.string())], schema.names)
 
-    return pages.join(winners, "_host", "left").mapInArrow(extract, schema)
+    return unpack(pages.join(winners, "_host", "left").mapInArrow(extract, schema), source, "text")

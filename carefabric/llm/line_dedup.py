@@ -18,6 +18,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carefabric.llm.columns import pack, unpack
 from carefabric.session import materialize
 
 CELLS = 1 << 13            # word counts are kept for so many groups of words
@@ -139,13 +140,13 @@ def remove_repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame
     null text stays null.  Rows with equal doc_id and text are one document and get equal results;
     a missing doc_id comes first.  Columns called n_lines and n_removed are replaced.
     """
-    columns = [c for c in docs.columns if c not in ("n_lines", "n_removed")]
     found = materialize(repeated_lines(docs, similarity).select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), "removed"), "line-removed")
     if found.count() <= BROADCAST_ROWS:
         found = F.broadcast(found)
-    joined = docs.join(found, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_key")), "left")
+    joined = pack(docs, "doc_id", "text").join(found, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_key")), "left")
     kept = F.array_join(F.filter(F.split("text", "\n"), lambda line, k: ~F.array_contains("removed", k)), "\n")
     text = F.when(F.col("removed").isNull(), F.col("text")).otherwise(kept)
-    return joined.select(*(text.alias("text") if c == "text" else F.col(f"`{c}`") for c in columns),
-                         F.coalesce(F.size(F.split("text", "\n")), F.lit(0)).cast("long").alias("n_lines"),
-                         F.coalesce(F.when(F.col("removed").isNotNull(), F.size("removed")), F.lit(0)).cast("long").alias("n_removed"))
+    counted = joined.select("doc_id", text.alias("text"), "others",
+                            F.when(F.col("text").isNull(), 0).otherwise(F.size(F.split("text", "\n"))).cast("long").alias("n_lines"),
+                            F.when(F.col("removed").isNull(), 0).otherwise(F.size("removed")).cast("long").alias("n_removed"))
+    return unpack(counted, docs, "n_lines", "n_removed")

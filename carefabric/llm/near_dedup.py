@@ -24,6 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carefabric.llm.columns import pack, unpack
 from carefabric.llm.flat_text import SPACED_WORD, WordHasher, mixed, text_slices, word_bounds
 from carefabric.operators.graph import connected_components
 from carefabric.session import materialize
@@ -343,7 +344,7 @@ def keep_one_of_each(docs: DataFrame, settings: Settings = Settings()) -> DataFr
     """
     # Stands in for a missing id, and is larger than real ones.
     stand_in = F.shiftrightunsigned(F.xxhash64("text"), 2) + F.lit(1 << 62)
-    known = docs.withColumn("_id", F.coalesce(F.col("doc_id").cast("long"), stand_in))
+    known = pack(docs, "doc_id", "text").withColumn("_id", F.coalesce(F.col("doc_id").cast("long"), stand_in))
     found = materialize(near_duplicates(known.select(F.col("_id").alias("doc_id"), "text"), settings), "near-found")
     gone = found.filter("not kept").select(F.col("doc_id").alias("_id"), F.lit(True).alias("_gone")).distinct()
     if gone.count() <= BROADCAST_ROWS:
@@ -351,4 +352,4 @@ def keep_one_of_each(docs: DataFrame, settings: Settings = Settings()) -> DataFr
     left = known.join(gone, "_id", "left_anti")
     if not found.groupBy("doc_id").count().filter("count > 1").isEmpty():
         left = left.dropDuplicates(["_id", "text"])
-    return left.select(*docs.columns)
+    return unpack(left, docs)

@@ -60,7 +60,7 @@ DISGUISES = (
     (re.compile(_OPEN + r"(?:at|@)" + _CLOSE, re.I), lambda m: "@"),
     (re.compile(_OPEN + r"(?:dot|\.)" + _CLOSE, re.I), lambda m: "."),
     # "name at host dot org": plain words count only together.
-    (re.compile(r"(?<=[A-Za-z0-9])\s+at\s+(?=[A-Za-z0-9-]+\s+dot\s+[A-Za-z])", re.I), lambda m: "@"),
+    (re.compile(r"(?<=[A-Za-z0-9])\s+at\s+(?!(?:an?|the|this|that|my|our|your|their)\s)(?=[A-Za-z0-9-]+\s+dot\s+[A-Za-z])", re.I), lambda m: "@"),
     (re.compile(r"(?<=[A-Za-z0-9])\s+dot\s+(?=[A-Za-z0-9])", re.I), lambda m: "."),
     # Seven or more spelled digits in a row, perhaps after "plus".
     (re.compile(rf"(?:\bplus[\s-]+)?\b{_NUMBER}(?:[\s,-]+{_NUMBER}){{6,}}\b", re.I),

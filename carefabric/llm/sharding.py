@@ -16,6 +16,8 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from carefabric.llm.columns import pack, unpack
+
 CELLS = 1 << 14
 
 
@@ -68,18 +70,16 @@ def assign_shards(docs: DataFrame, shards: int = 40, slack: float = 0.0, places:
     placed by the column `fallback`.  Repeated rows count one by one.  Columns called shard and slot are replaced.
     """
     spark = docs.sparkSession
-    docs = docs.drop("shard", "slot")
     point = F.coalesce(F.when(F.col("doc_id").isNotNull(), F.xxhash64("doc_id")), F.xxhash64(fallback))
-    placed = docs.withColumns({"_point": point, "_cell": F.pmod(point, F.lit(CELLS)).cast("int")})
+    placed = pack(docs, "doc_id", fallback).withColumns({"_point": point, "_cell": F.pmod(point, F.lit(CELLS)).cast("int")})
     counts = {r["_cell"]: r["count"] for r in placed.groupBy("_cell").count().collect()}
     parts = spark.createDataFrame(share_out(counts, shards, slack, places) if counts else [],
                                   "_cell int, _first long, _end long, shard int, _slot long")
     order = Window.partitionBy("_cell").orderBy("_point", "doc_id")
     ranked = placed.withColumn("_rank", F.row_number().over(order) - 1)
     # One row per cell and one more per shard at most, whatever the size of docs.
-    return (ranked.join(F.broadcast(parts), "_cell").filter("_rank >= _first and _rank < _end")
-            .withColumn("slot", F.col("_slot") + F.col("_rank") - F.col("_first"))
-            .select(*docs.columns, "shard", "slot"))
+    return unpack(ranked.join(F.broadcast(parts), "_cell").filter("_rank >= _first and _rank < _end")
+                  .withColumn("slot", F.col("_slot") + F.col("_rank") - F.col("_first")), docs, "shard", "slot")
 
 
 def write_shards(assigned: DataFrame, folder: str) -> None:
