@@ -45,15 +45,21 @@ def capitalise_first(c: Column | str) -> Column:
 
 
 def xml_escape_text(c: Column | str) -> Column:
-    """Escape '&', '<' and '>' exactly once for XML character data."""
-    c = col_(c)
+    """Escape '&', '<' and '>' exactly once for XML character data.
+
+    Characters that XML 1.0 forbids become the replacement character.
+    """
+    c = F.regexp_replace(col_(c), r"[\x00-\x08\x0B\x0C\x0E-\x1F\uFFFE\uFFFF]", "\uFFFD")
     return F.replace(F.replace(F.replace(c, F.lit("&"), F.lit("&amp;")), F.lit("<"), F.lit("&lt;")),
                      F.lit(">"), F.lit("&gt;"))
 
 
 def xml_escape_attr(c: Column | str) -> Column:
-    """Escape a value for a double-quoted XML attribute."""
-    return F.replace(xml_escape_text(c), F.lit('"'), F.lit("&quot;"))
+    """Escape a value for a double-quoted XML attribute; line breaks and tabs survive parsing."""
+    c = F.replace(xml_escape_text(c), F.lit('"'), F.lit("&quot;"))
+    for sign, reference in (("\t", "&#9;"), ("\n", "&#10;"), ("\r", "&#13;")):
+        c = F.replace(c, F.lit(sign), F.lit(reference))
+    return c
 
 
 def file_time(name: Column | str) -> Column:

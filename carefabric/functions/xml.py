@@ -25,9 +25,16 @@ def wrap(name: str, inner: Column, attrs: Column | None = None) -> Column:
 
 def plain_decimal(x: Column) -> Column:
     """A double as a plain decimal string (never exponent notation)."""
-    s = x.try_cast("decimal(38,15)").cast("string")
-    s = F.regexp_replace(s, r"(\.[0-9]*?)0+$", "$1")
-    return F.regexp_replace(s, r"\.$", "")
+    written = x.cast("string")
+    digits = F.regexp_replace(F.regexp_replace(written, "E.*$", ""), "[-.]", "")
+    exponent = F.regexp_extract(written, r"E(-?[0-9]+)$", 1).try_cast("int")
+    padded = F.rpad(digits, F.greatest(F.length(digits), exponent + 1), "0")
+    large = F.concat(F.substring(padded, F.lit(1), exponent + 1), F.lit("."), F.substring(padded, exponent + 2, F.length(padded)))
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), digits)
+    unsigned = F.when(exponent.isNull(), F.ltrim(written, F.lit("-"))).when(exponent >= 0, large).otherwise(small)
+    s = F.concat(F.when(written.startswith("-"), "-").otherwise(""), unsigned)
+    s = F.regexp_replace(F.regexp_replace(s, r"(\.[0-9]*?)0+$", "$1"), r"\.$", "")
+    return F.when(~F.isnan(x) & (F.abs(x) != float("inf")), s)
 
 
 def number_element(name: str, x: Column) -> Column:

@@ -31,12 +31,13 @@ postalCode state partOf reference position longitude latitude managingOrganizati
 ID_PATTERN = re.compile(r"[A-Za-z0-9\-\.]{1,64}")
 
 
-def document_is_valid(text: str | None) -> bool:
-    if text is None:
+def document_is_valid(document: str | bytes | None, elements: frozenset[str] = KNOWN_ELEMENTS) -> bool:
+    """Bytes are decoded as the document itself declares; what cannot be decoded is not valid."""
+    if document is None:
         return False
     try:
-        root = ET.fromstring(text.encode("utf-8"))
-    except ET.ParseError:
+        root = ET.fromstring(document.encode("utf-8") if isinstance(document, str) else bytes(document))
+    except (ET.ParseError, LookupError, ValueError):
         return False
     prefix = "{" + FHIR_NS + "}"
     if root.tag != prefix + "Bundle":
@@ -45,21 +46,20 @@ def document_is_valid(text: str | None) -> bool:
         if not isinstance(el.tag, str) or not el.tag.startswith(prefix):
             continue
         local = el.tag[len(prefix):]
-        if local not in KNOWN_ELEMENTS:
+        if local not in elements:
             return False
         if local == "id" and not ID_PATTERN.fullmatch(el.get("value") or ""):
             return False
     return True
 
 
-@F.pandas_udf(T.BooleanType())
-def is_valid_document(docs: pd.Series) -> pd.Series:
-    return docs.map(document_is_valid).astype(bool)
+def validate_documents(files: DataFrame, elements: frozenset[str] = KNOWN_ELEMENTS) -> DataFrame:
+    """file_id, path, valid for every document, as text or bytes; elements names those allowed."""
+    @F.pandas_udf(T.BooleanType())
+    def is_valid(docs: pd.Series) -> pd.Series:
+        return docs.map(lambda document: document_is_valid(document, elements)).astype(bool)
 
-
-def validate_documents(files: DataFrame) -> DataFrame:
-    """file_id, path, valid for every document."""
-    return files.select("file_id", "path", is_valid_document(F.col("content")).alias("valid"))
+    return files.select("file_id", "path", is_valid(F.col("content")).alias("valid"))
 
 
 def validation_summary(verdicts: DataFrame) -> DataFrame:
@@ -70,7 +70,7 @@ def validation_summary(verdicts: DataFrame) -> DataFrame:
 
 
 def read_documents(spark, folder: str, pattern: str = "*.xml") -> DataFrame:
-    """Every file of a folder, read whole, as (file_id, path, content)."""
+    """Every file of a folder, read whole as bytes: (file_id, path, content)."""
     files = (spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder)
-             .select("path", F.decode("content", "UTF-8").alias("content")))
+             .select("path", "content"))
     return files.select(F.xxhash64("path").alias("file_id"), "path", "content")

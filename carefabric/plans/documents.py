@@ -24,8 +24,12 @@ def serialised_resources(spark: SparkSession, folder: str, extension_base: str =
     Every resource kind reads the same placed entities and facilities, so the
     layout's shared parts are stored once rather than rebuilt per kind.
     """
-    r = res.resource_table(layout(spark, folder, codes, store=True), extension_base)
-    return res.with_json(res.with_xml(r, namespace))
+    return serialised(layout(spark, folder, codes, store=True), extension_base, namespace)
+
+
+def serialised(placed: res.Layout, extension_base: str = fhir.DEFAULT_EXTENSION_BASE, namespace: str | None = None) -> DataFrame:
+    """The resource table of a layout with each resource's JSON and XML text."""
+    return res.with_json(res.with_xml(res.resource_table(placed, extension_base), namespace))
 
 
 def assemble_bundles(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from carefabric.operators import validation as val
+from carefabric.session import materialize
 from carefabric.sources.tables import read_table
 
 
@@ -18,7 +19,8 @@ def validate_xml_documents(spark: SparkSession, folder: str) -> DataFrame:
     return val.validation_summary(val.validate_documents(read_table(spark, folder, "xml_files")))
 
 
-def validate_folder(spark: SparkSession, xml_folder: str) -> tuple[DataFrame, DataFrame]:
-    """Per-document verdicts and totals for every ``*.xml`` file of a folder, read whole."""
-    verdicts = val.validate_documents(val.read_documents(spark, xml_folder))
+def validate_folder(spark: SparkSession, xml_folder: str,
+                    elements: frozenset[str] = val.KNOWN_ELEMENTS) -> tuple[DataFrame, DataFrame]:
+    """Stored per-document verdicts, and their totals, for every ``*.xml`` file of a folder."""
+    verdicts = materialize(val.validate_documents(val.read_documents(spark, xml_folder), elements), "verdicts")
     return verdicts, val.validation_summary(verdicts)

@@ -25,10 +25,10 @@ def read_nomenclature(spark: SparkSession, workbook_folder: str) -> DataFrame:
     """The sheet 'NAF rév. 2' with exactly five columns, as strings with the row position.
 
     A workbook without that sheet fails the job; so does a sheet whose header
-    does not have exactly five columns.
+    does not have exactly five columns, or a row with more.
     """
     cells = wb.read_cells(spark, workbook_folder, NOMENCLATURE_SHEET)
     checked = cells.withColumn("values", F.when(
-        F.col("n_cols") == len(NOMENCLATURE_FIELDS), F.col("values")).otherwise(
+        (F.col("n_cols") == len(NOMENCLATURE_FIELDS)) & (F.size("values") <= len(NOMENCLATURE_FIELDS)), F.col("values")).otherwise(
         F.raise_error(F.lit(f"sheet {NOMENCLATURE_SHEET!r} must have {len(NOMENCLATURE_FIELDS)} columns"))))
     return wb.named_columns(wb.with_global_ordinal(checked), NOMENCLATURE_FIELDS)

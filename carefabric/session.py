@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -45,10 +46,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     On a cluster this setting names storage every executor can reach; the
     library keeps lineage cuts, streaming checkpoints and staged tables under
-    it.  It is set here only when the session has none (local runs and tests).
+    it.  Local runs and tests may leave it unset and get a folder of this machine; on a
+    cluster a missing setting is an error, since executors do not share local folders.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to storage that every executor can reach")
         root = os.path.join(os.environ.get("TMPDIR", "/tmp"), "carefabric-checkpoints")
         spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext.getCheckpointDir() is None:

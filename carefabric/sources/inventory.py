@@ -2,7 +2,7 @@
 
 In each folder the roster workbook is taken by exact name, and the registry
 stock by name prefix: the smallest matching name by default (the oldest
-snapshot, as the original tool did), or the largest with ``latest``.
+snapshot), or the largest with ``latest``.
 Modification times and sizes play no part.
 """
 

@@ -26,7 +26,7 @@ def small(data_root):
 def table_folders(root):
     """The smallest scale and, when present, the copy with nulls and repeated keys."""
     folders = [os.path.join(root, "sf0.001")]
-    odd = os.path.join(os.path.dirname(root.rstrip("/")), "odd")
+    odd = os.path.join(root, "odd")
     if os.path.isdir(odd):
         folders.append(odd)
     return folders
