@@ -7,8 +7,8 @@ Words are ordered by rarity.  Two similar sets must share a word among the first
 (prefix filter), have sizes that allow the similarity (length filter), and leave enough words
 behind the shared one (positional filter).  A 128-bit map of each set bounds the difference of a
 pair from below, which rules most others out.  What remains is verified on the full sets.
-Families of many similar lines first lose what resembles the earliest line with the same rare
-words, so that no family is compared pair by pair.  Everything is an expression over columns.
+Families of many similar lines first lose what resembles their earliest line, which they find by
+the smallest hashes of their rarer words, so that no family is compared pair by pair.  Everything is an expression over columns.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from carefabric.llm.columns import pack, unpack
 from carefabric.session import materialize
 
 CELLS = 1 << 13            # word counts are kept for so many groups of words
-FAMILY_WORDS = 2           # rarest words of a line through which it meets the earliest such line
+FAMILY_KEYS = 4            # chances of a line to meet the earliest line of its family
 BROADCAST_ROWS = 1_000_000
 MAPS = ("map_1", "map_2")  # the two halves of a set's map
 LONG = (1 << 16) - 1       # sizes and places from here on count as this many, and longer sets skip the filters by place
@@ -89,17 +89,19 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     word_maps = [F.aggregate("words", F.lit(0).cast("long"), lambda m, w: m.bitwiseXOR(F.when(
         F.shiftright(w, 6).bitwiseAND(F.lit(1)) == half, F.call_function("shiftleft", F.lit(1).cast("long"), w.bitwiseAND(F.lit(63)).cast("int")))
         .otherwise(F.lit(0).cast("long")))).alias(name) for half, name in enumerate(MAPS)]
+    rarer = F.slice("words", F.lit(1), F.ceil(size / 2).cast("int"))
+    family_keys = F.array(*(F.array_min(F.transform(rarer, lambda w: F.xxhash64(w, F.lit(key)))) for key in range(FAMILY_KEYS)))
     measured = materialize(
         lines.select("doc_id", "text_key", "line_no", _word_set(F.col("line"), rarity).alias("words"))
         .select("doc_id", "text_key", "line_no", F.xxhash64("words").alias("class"), size.alias("size"),
-                *word_maps, prefix.alias("prefix")), "line-measures")
+                *word_maps, prefix.alias("prefix"), family_keys.alias("family")), "line-measures")
     order = F.struct("doc_id", "line_no", "text_key")
-    classes = materialize(measured.groupBy("class").agg(F.min(F.struct(order.alias("first"), "size", *MAPS, "prefix")).alias("c"))
+    classes = materialize(measured.groupBy("class").agg(F.min(F.struct(order.alias("first"), "size", *MAPS, "prefix", "family")).alias("c"))
                           .select("class", "c.*"), "line-classes")
 
-    met = classes.select("class", F.col("first.doc_id").alias("doc_id"), "size", *MAPS, F.explode(F.slice("prefix", 1, FAMILY_WORDS)).alias("word"))
-    earliest = met.groupBy("word").agg(F.min(F.struct("doc_id", "class", "size", *MAPS)).alias("e")).select("word", "e.*")
     own, other = ({c: F.col(f"{name}.{c}") for c in ("class", "size", *MAPS)} for name in "xy")
+    met = classes.select("class", F.col("first.doc_id").alias("doc_id"), "size", *MAPS, F.explode("family").alias("word"))
+    earliest = met.groupBy("word").agg(F.min(F.struct("doc_id", "class", "size", *MAPS)).alias("e")).select("word", "e.*")
     family = (met.alias("x").join(earliest.alias("y"), "word").filter((own["class"] != other["class"]) & _near(own, other, similarity))
               .select(F.col("x.class").alias("a"), F.col("y.class").alias("b")))
     removed = materialize(_later_of_similar(family, classes, lines, rarity, similarity), "line-family")
