@@ -157,7 +157,7 @@ def write_documents(spark: SparkSession, folder: str, out_dir: str | None = None
     target = out_dir or scratch_folder(spark, "documents")
     bundles = write_bundle_files(serialised_resources(spark, folder), target)
     cs = write_code_system_files(read_table(spark, folder, "naf_codes"), target)
-    return bundles.unionByName(cs).select("file_name", "format", "document_id")
+    return bundles.unionByName(cs).filter("error is null").select("file_name", "format", "document_id")
 
 
 LEAF_CODES_SQL = "SELECT row_no, code, lib AS display FROM naf_codes WHERE length(code) = 6"

@@ -10,11 +10,12 @@ the JVM over whole tables.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from carefabric.functions.text import value_or_null
+from carefabric.session import materialize
 from carefabric.sources.tables import FACILITY_FIELDS, GEO_FIELDS
 
 FACILITY_TAG = "structureet"
@@ -30,6 +31,21 @@ def decoded_text(line: Column) -> Column:
     return F.regexp_replace(F.decode(line, "ISO-8859-1"), r"\r\z", "")
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """(line_no, line) of a raw registry file, or of a folder of its parts in name order.
+
+    Line numbers count from 0 over all parts, however the files are split for reading: every split
+    numbers its own lines, and the line counts of the splits give each its offset.
+    """
+    raw = spark.read.option("lineSep", "\n").text(path)
+    kept = materialize(raw.select(F.col("value").cast("binary").alias("line"), F.col("_metadata.file_path").alias("file"),
+                                  F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("at")), "registry-lines")
+    splits = kept.groupBy("file", "block").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("n"))
+    before = Window.orderBy("file", "block").rowsBetween(Window.unboundedPreceding, -1)   # one row per split
+    offsets = splits.select("file", "block", (F.coalesce(F.sum("n").over(before), F.lit(0)) - F.col("first")).alias("shift"))
+    return kept.join(offsets, ["file", "block"]).select((F.col("at") + F.col("shift")).alias("line_no"), "line")
+
+
 def record_type(text: Column) -> Column:
     return (F.when(F.startswith(text, F.lit(FACILITY_TAG)), F.lit(FACILITY_TAG))
             .when(F.startswith(text, F.lit(GEO_TAG)), F.lit(GEO_TAG)))
