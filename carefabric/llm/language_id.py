@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from carefabric.session import materialize
+
 WORD = re.compile(r"[^\W\d_]+")
 REMEMBERED_WORDS = 300_000
 
@@ -105,11 +107,14 @@ def train(labelled: DataFrame, settings: Training = Training()) -> LanguageModel
     sample = labelled.filter(F.pmod(F.xxhash64(F.col("doc_id").cast("string")), F.lit(1_000_000)) < share * 1_000_000)
     words = (sample.select("lang", F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("text"))
              .filter("text != ''").groupBy("lang", "text").agg(F.count(F.lit(1)).alias("count")))
+    # Stored, since the most frequent entries are taken from both tables language by language.
+    words = materialize(words, "language-words")
     marked = F.concat(F.lit(" "), "text", F.lit(" "))
     grams = words.select("lang", "count", marked.alias("word"), F.explode(F.sequence(F.lit(1), F.lit(settings.longest_gram))).alias("n"))
     grams = (grams.filter("length(word) >= n")
              .select("lang", "count", "word", "n", F.explode(F.expr("sequence(1, length(word) - n + 1)")).alias("at"))
              .groupBy("lang", "n", F.expr("substring(word, at, n)").alias("text")).agg(F.sum("count").alias("count")))
+    grams = materialize(grams, "language-grams")
     kept = []
     for table, n, most in ((words, 0, settings.words_per_language), *((grams.filter(F.col("n") == n), n, settings.grams_per_language)
                                                                      for n in range(1, settings.longest_gram + 1))):
