@@ -26,26 +26,26 @@ def exclusive_running_sums(df: DataFrame, partition_cols: list[str], order_col:
     partition.  Each new column is a non-null long.
     """
     names = list(sums)
-    tmp = df.withColumn("_blk", F.floor(F.col(order_col) / F.lit(block_size)))
+    # One key without nulls (a struct of nullable parts), so that joining the block offsets back is
+    # a plain equi-join on what the rows are already partitioned by.
+    tmp = df.withColumn("_key", F.struct(*partition_cols, F.floor(F.col(order_col) / F.lit(block_size)).alias("_blk")))
     for n in names:
         tmp = tmp.withColumn(f"_w_{n}", sums[n].cast("long"))
-    keys = [*partition_cols, "_blk"]
 
-    # One shuffle by (key, block): position inside the block and the block's total.
-    in_block = Window.partitionBy(*keys).orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
-    whole_block = Window.partitionBy(*keys)
+    # One shuffle by (partition, block): position inside the block and the block's total.
+    in_block = Window.partitionBy("_key").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    whole_block = Window.partitionBy("_key")
     local = tmp.select("*", *[F.coalesce(F.sum(f"_w_{n}").over(in_block), F.lit(0)).alias(f"_l_{n}")
                               for n in names],
                        *[F.sum(f"_w_{n}").over(whole_block).alias(f"_t_{n}") for n in names])
-    # Block totals are already partitioned by (key, block); only this small table moves again.
-    per_block = local.groupBy(*keys).agg(*[F.max(f"_t_{n}").alias(f"_b_{n}") for n in names])
-    before_block = Window.partitionBy(*partition_cols).orderBy("_blk").rowsBetween(
+    # Block totals are already partitioned by the key; only this small table moves again.
+    per_block = local.groupBy("_key").agg(*[F.max(f"_t_{n}").alias(f"_b_{n}") for n in names])
+    before_block = Window.partitionBy(*[F.col("_key")[c] for c in partition_cols]).orderBy(F.col("_key")["_blk"]).rowsBetween(
         Window.unboundedPreceding, -1)
     offsets = per_block.select(
-        *[F.col(k).alias(f"_k_{k}") for k in keys],
+        F.col("_key").alias("_at"),
         *[F.coalesce(F.sum(f"_b_{n}").over(before_block), F.lit(0)).alias(f"_o_{n}") for n in names])
-    cond = [local[k].eqNullSafe(offsets[f"_k_{k}"]) for k in keys]
-    joined = local.join(offsets, cond, "inner")
+    joined = local.join(offsets, F.col("_key") == F.col("_at"), "inner")
     return joined.select(*[local[c] for c in df.columns],
                          *[(F.col(f"_o_{n}") + F.col(f"_l_{n}")).alias(n) for n in names])
 

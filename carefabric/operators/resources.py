@@ -17,14 +17,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carefabric.functions import fhir
 from carefabric.functions.geo import to_position
 from carefabric.functions.text import group_key, present, strip_ws, value_or_null
 from carefabric.functions.xml import number_element, value_element, wrap
-from carefabric.operators.ordering import exclusive_running_sums
+from carefabric.operators.ordering import DEFAULT_BLOCK, exclusive_running_sums
 from carefabric.operators.registry import first_geolocations
 from carefabric.operators.roster import entity_rows, group_display_name, group_summary, with_row_ordinal
 from carefabric.session import materialize
@@ -89,7 +89,7 @@ class Layout:
 
 def build_layout(roster: DataFrame, facilities: DataFrame, geo: DataFrame,
                  roster_ord: DataFrame | None = None, codes: DataFrame | None = None,
-                 store: bool = False) -> Layout:
+                 store: bool = False, place: bool = True) -> Layout:
     """Join roster, registry and geolocations and place every resource in its document.
 
     With ``codes`` (a DataFrame with a ``ght_code`` column), only those groups
@@ -97,11 +97,15 @@ def build_layout(roster: DataFrame, facilities: DataFrame, geo: DataFrame,
     their facilities and the facilities' geolocations are cut down to the
     requested groups before any placement work.
 
-    With ``store``, the parts that many resource kinds share (facilities with
-    their first geolocation, placed entities, placed facilities) are written
-    once under the shared checkpoint folder and read back.  Every later branch
-    then starts from stored rows instead of scanning and joining the registry
-    again, and a lost executor's work is read back rather than recomputed.
+    Placement reads the registry twice.  The first pass counts facilities and
+    locations per legal entity and block of lines; these counts and the placed
+    entities are stored, so later branches start from them.  The second pass
+    numbers facilities inside their block and meets the entities on the same
+    key, so full facility rows are not shuffled again.  Without ``place``,
+    ``entry_pos`` is null and nothing is counted or stored.
+
+    With ``store``, the placed facilities are written once as well, for tables
+    that derive several kinds of resources from them.
     """
     ro = roster_ord if roster_ord is not None else with_row_ordinal(roster)
     if codes is not None:
@@ -112,38 +116,49 @@ def build_layout(roster: DataFrame, facilities: DataFrame, geo: DataFrame,
         facilities = facilities.join(held, "nofinessej", "left_semi")
         geo = geo.join(facilities.select("nofinesset").distinct(), "nofinesset", "left_semi")
 
-    fgeo = (facilities.select("line_no", *FACILITY_COLUMNS)
-            .join(first_geolocations(geo), "nofinesset", "left")
-            .withColumn("geo_matches", F.coalesce("geo_matches", F.lit(0)))
-            .withColumn("has_loc", F.col("geo_matches") > 0))
-    if store:
-        fgeo = materialize(fgeo, "layout-facilities")
-    placed = exclusive_running_sums(fgeo, ["nofinessej"], "line_no", {
-        "fac_before": F.lit(1), "loc_before": F.col("has_loc").cast("long")})
-    sizes = fgeo.groupBy(F.col("nofinessej").alias("size_key")).agg(
-        F.count(F.lit(1)).alias("n_fac"), F.sum(F.col("has_loc").cast("long")).alias("n_loc"))
-
-    ent = entity_rows(ro)
-    ent = (ent.join(sizes, ent["finess"] == sizes["size_key"], "left")
-           .withColumn("block", 1 + F.coalesce("n_fac", F.lit(0)) + F.coalesce("n_loc", F.lit(0)))
-           .drop("size_key"))
-    ent = exclusive_running_sums(ent, ["ght_code"], "row_no", {"before": F.col("block")})
-    ent = ent.select("row_no", "row_ord", "ght_code", "finess", "etablissement",
-                     (F.col("before") + 1).alias("entry_pos"),
-                     strip_ws("finess").alias("F"))
-    ent = ent.withColumn("id", F.concat(F.col("F"), F.lit("-"), F.col("row_ord").cast("string")))
-    if store:
-        ent = materialize(ent, "layout-entities")
-
-    pairs = ent.select("row_no", "row_ord", "ght_code", "finess", "F", F.col("id").alias("entity_id"),
-                       F.col("entry_pos").alias("entity_pos"))
-    pairs = pairs.join(placed, pairs["finess"] == placed["nofinessej"], "inner")
-    pairs = pairs.withColumn("entry_pos", F.col("entity_pos") + 1 + F.col("fac_before") + F.col("loc_before"))
+    located = (facilities.filter(F.col("nofinessej").isNotNull()).select("line_no", *FACILITY_COLUMNS)
+               .join(first_geolocations(geo), "nofinesset", "left")
+               .withColumn("geo_matches", F.coalesce("geo_matches", F.lit(0)))
+               .withColumn("has_loc", F.col("geo_matches") > 0))
+    entities = entity_rows(ro).select("row_no", "row_ord", "ght_code", "finess", "etablissement", strip_ws("finess").alias("F"))
+    entities = entities.withColumn("id", F.concat(F.col("F"), F.lit("-"), F.col("row_ord").cast("string")))
+    if place:
+        entities, pairs = _placed(entities, located)
+    else:
+        entities = entities.withColumn("entry_pos", F.lit(None).cast("long"))
+        pairs = entities.withColumnRenamed("id", "entity_id").join(located, F.col("finess") == F.col("nofinessej"))
     if store:
         pairs = materialize(pairs, "layout-pairs")
-
-    summary = group_summary(roster)
-    return Layout(ro, summary, ent, pairs)
+    return Layout(ro, group_summary(roster), entities, pairs)
+
+
+def _placed(entities: DataFrame, located: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Entities, and their facilities, with entry_pos and the locations placed before them."""
+    located = located.withColumn("line_block", F.floor(F.col("line_no") / F.lit(DEFAULT_BLOCK)))
+    is_loc = F.col("has_loc").cast("long")
+    blocks = materialize(located.groupBy("nofinessej", "line_block").agg(
+        F.count(F.lit(1)).alias("n_fac"), F.sum(is_loc).alias("n_loc")), "layout-blocks")
+    sizes = blocks.groupBy("nofinessej").agg(F.sum("n_fac").alias("n_fac"), F.sum("n_loc").alias("n_loc"))
+    n_fac, n_loc = F.coalesce("n_fac", F.lit(0)), F.coalesce("n_loc", F.lit(0))
+    sized = entities.join(sizes, F.col("finess") == F.col("nofinessej"), "left")
+    entities = materialize(
+        exclusive_running_sums(sized, ["ght_code"], "row_no", {"before": 1 + n_fac + n_loc, "locs_before": n_loc})
+        .select(*entities.columns, (F.col("before") + 1).alias("entry_pos"), "locs_before"), "layout-entities")
+
+    earlier_blocks = Window.partitionBy("nofinessej").orderBy("line_block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = blocks.select("nofinessej", "line_block", *(F.coalesce(F.sum(n).over(earlier_blocks), F.lit(0)).alias(f"{n}_start")
+                                                         for n in ("n_fac", "n_loc")))
+    starts = entities.select(
+        "row_no", "row_ord", "ght_code", "finess", "F", F.col("id").alias("entity_id"), F.col("entry_pos").alias("entity_pos"),
+        F.col("locs_before").alias("entity_locs")).join(starts, F.col("finess") == F.col("nofinessej"))
+    in_block = Window.partitionBy("nofinessej", "line_block").orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
+    numbered = located.select("*", F.count(F.lit(1)).over(in_block).alias("fac_in_block"),
+                              F.coalesce(F.sum(is_loc).over(in_block), F.lit(0)).alias("loc_in_block"))
+    loc_before = F.col("n_loc_start") + F.col("loc_in_block")
+    pairs = starts.join(numbered, ["nofinessej", "line_block"]).withColumns({
+        "entry_pos": F.col("entity_pos") + 1 + F.col("n_fac_start") + F.col("fac_in_block") + loc_before,
+        "locs_before": F.col("entity_locs") + loc_before})
+    return entities, pairs.drop("line_block", "entity_pos", "entity_locs", "n_fac_start", "n_loc_start", "fac_in_block", "loc_in_block")
 
 
 # ------------------------------------------------------------------ flat resources
@@ -198,6 +213,27 @@ def location_fields(fac: DataFrame) -> DataFrame:
         F.col("id").alias("parent_id"), fhir.reference(F.col("id")).alias("managing_organization"))
 
 
+def outline(layout: Layout) -> DataFrame:
+    """ght_code, kind, id, parent_id and entry_pos of every resource, without its content.
+
+    A facility and its location come from one row, so the registry is read once.
+    """
+    groups = layout.groups.select(
+        "ght_code", F.lit("group").alias("kind"), group_key("ght_code").alias("id"),
+        F.lit(None).cast("string").alias("parent_id"), F.lit(0).cast("long").alias("entry_pos"))
+    entities = layout.entities.select(
+        "ght_code", F.lit("legal_entity").alias("kind"), "id", group_key("ght_code").alias("parent_id"), "entry_pos")
+    facility = F.concat(F.col("F"), F.lit("-"), F.col("nofinesset"))
+
+    def row(kind: str, id_col, parent, pos):
+        return F.struct(F.lit(kind).alias("kind"), id_col.alias("id"), parent.alias("parent_id"), pos.alias("entry_pos"))
+
+    both = F.array(row("facility", facility, F.col("entity_id"), F.col("entry_pos")),
+                   F.when(F.col("has_loc"), row("location", F.concat(facility, F.lit("-loc")), facility, F.col("entry_pos") + 1)))
+    held = layout.facilities.select("ght_code", F.explode(both).alias("r")).filter(F.col("r").isNotNull()).select("ght_code", "r.*")
+    return groups.unionByName(entities).unionByName(held)
+
+
 # ------------------------------------------------------------------ resource table
 
 def _identifier_xml(system: str, value, start=None):

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carefabric.functions import fhir
+from carefabric.functions.geo import to_position
 from carefabric.operators import approx
 from carefabric.operators import registry as reg
 from carefabric.operators.graph import siret_clusters
-from carefabric.operators.resources import build_layout, facility_fields, location_fields
+from carefabric.operators.resources import build_layout, facility_fields
 from carefabric.operators.roster import with_row_ordinal
 from carefabric.sources.tables import read_table
 
@@ -42,11 +43,11 @@ def facility_siret_clusters(spark: SparkSession, folder: str) -> DataFrame:
 def estimate_missing_locations(spark: SparkSession, folder: str) -> DataFrame:
     """Mean position of located facilities of the same postal code, for facilities without one."""
     lay = build_layout(_t(spark, folder, "ght_roster"), _t(spark, folder, "registry_facilities"),
-                       _t(spark, folder, "registry_geo"))
+                       _t(spark, folder, "registry_geo"), place=False)
     fac = facility_fields(lay.facilities)
-    loc = location_fields(fac).filter(F.col("longitude").isNotNull() & F.col("reprojected"))
-    basis = (loc.join(fac.select("row_no", "line_no", "postal_code"), ["row_no", "line_no"])
-             .groupBy("postal_code").agg(F.count(F.lit(1)).alias("n_basis"),
+    longitude, latitude, reprojected = to_position(F.col("coordxet"), F.col("coordyet"), F.col("sourcecoordet"))
+    basis = (fac.filter("has_loc").select("postal_code", longitude.alias("longitude"), latitude.alias("latitude"), reprojected.alias("reprojected"))
+             .filter("longitude is not null and reprojected").groupBy("postal_code").agg(F.count(F.lit(1)).alias("n_basis"),
                                          F.avg("longitude").alias("longitude"), F.avg("latitude").alias("latitude")))
     reason = reg.location_problem(F.col("geo_matches"), F.col("sourcecoordet"), F.col("coordxet"), F.col("coordyet"))
     targets = fac.filter(reason.isNotNull()).select("row_no", "line_no", "postal_code")

@@ -34,7 +34,7 @@ def serialised(placed: res.Layout, extension_base: str = fhir.DEFAULT_EXTENSION_
 
 def assemble_bundles(spark: SparkSession, folder: str) -> DataFrame:
     """Each group's resource ids and kinds nested in document order."""
-    return doc.assemble_bundles(res.resource_table(layout(spark, folder)).select("ght_code", "entry_pos", "id", "kind"))
+    return doc.assemble_bundles(res.outline(layout(spark, folder)).select("ght_code", "entry_pos", "id", "kind"))
 
 
 def leaf_codes(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,7 +50,7 @@ def build_code_system(spark: SparkSession, folder: str, version: str = doc.DEFAU
 
 def document_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Entries per group bundle and concepts of the code system."""
-    r = res.resource_table(layout(spark, folder))
+    r = res.outline(layout(spark, folder, place=False))
     bundles = r.groupBy("ght_code").agg(F.count(F.lit(1)).alias("n_items")).select(
         "ght_code", F.concat(F.lit("bundle-"), group_key("ght_code")).alias("document_id"), "n_items")
     cs = doc.leaf_codes(read_table(spark, folder, "naf_codes")).groupBy(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from carefabric.functions import fhir
 from carefabric.operators import registry as reg
-from carefabric.operators.resources import build_layout, facility_fields
+from carefabric.operators.resources import build_layout
 from carefabric.operators.roster import with_row_ordinal
 from carefabric.sources.tables import FACILITY_FIELDS, read_table
 
@@ -128,7 +128,7 @@ def department_coverage(spark: SparkSession, folder: str) -> DataFrame:
 def facilities_per_group(spark: SparkSession, folder: str) -> DataFrame:
     """Legal entities, facilities (with and without repeats) and locations of every group."""
     roster = _t(spark, folder, "ght_roster")
-    lay = build_layout(roster, _t(spark, folder, "registry_facilities"), _t(spark, folder, "registry_geo"))
+    lay = build_layout(roster, _t(spark, folder, "registry_facilities"), _t(spark, folder, "registry_geo"), place=False)
     groups = lay.groups.select("ght_code")
     ents = lay.entities.groupBy("ght_code").agg(F.count(F.lit(1)).alias("n_entities"))
     facs = lay.facilities.groupBy("ght_code").agg(
@@ -140,13 +140,6 @@ def facilities_per_group(spark: SparkSession, folder: str) -> DataFrame:
                                     ["n_entities", "n_facilities", "n_distinct_facilities", "n_locations"]])
 
 
-def facility_field_table(spark: SparkSession, folder: str,
-                         extension_base: str = fhir.DEFAULT_EXTENSION_BASE) -> DataFrame:
-    roster = _t(spark, folder, "ght_roster")
-    lay = build_layout(roster, _t(spark, folder, "registry_facilities"), _t(spark, folder, "registry_geo"))
-    return facility_fields(lay.facilities, extension_base)
-
-
 JOIN_FACILITIES_SQL = """
 SELECT r.row_no, r.ght_code, r.finess, f.line_no, f.nofinesset
 FROM ght_roster r JOIN registry_facilities f ON f.nofinessej = r.finess

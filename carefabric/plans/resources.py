@@ -9,40 +9,36 @@ from carefabric.functions import fhir
 from carefabric.functions.text import group_key, strip_ws
 from carefabric.operators import resources as res
 from carefabric.operators.graph import ancestors
-from carefabric.operators.ordering import exclusive_running_sums
 from carefabric.operators.roster import entity_rows, with_row_ordinal
 from carefabric.sources.tables import read_table
 
 
-def layout(spark: SparkSession, folder: str, codes: DataFrame | None = None, store: bool = False) -> res.Layout:
+def layout(spark: SparkSession, folder: str, codes: DataFrame | None = None, store: bool = False,
+           place: bool = True) -> res.Layout:
     """The document layout of every group, or only of the groups listed in ``codes``.
 
-    With ``store``, its shared parts are kept as tables under the checkpoint folder.
+    With ``store``, placed facilities are kept as a table under the checkpoint folder.  Without
+    ``place``, resources get no position in their document.
     """
     return res.build_layout(read_table(spark, folder, "ght_roster"),
                             read_table(spark, folder, "registry_facilities"),
-                            read_table(spark, folder, "registry_geo"), codes=codes, store=store)
-
-
-def resource_table(spark: SparkSession, folder: str,
-                   extension_base: str = fhir.DEFAULT_EXTENSION_BASE) -> DataFrame:
-    return res.resource_table(layout(spark, folder), extension_base)
+                            read_table(spark, folder, "registry_geo"), codes=codes, store=store, place=place)
 
 
 def group_organizations(spark: SparkSession, folder: str) -> DataFrame:
     """One group Organization per group code."""
-    return res.group_organizations(layout(spark, folder))
+    return res.group_organizations(layout(spark, folder, place=False))
 
 
 def legal_entity_organizations(spark: SparkSession, folder: str) -> DataFrame:
     """One legal-entity Organization per coded roster row, linked to its group."""
-    return res.legal_entity_organizations(layout(spark, folder))
+    return res.legal_entity_organizations(layout(spark, folder, place=False))
 
 
 def facility_organizations(spark: SparkSession, folder: str,
                            extension_base: str = fhir.DEFAULT_EXTENSION_BASE) -> DataFrame:
     """One facility Organization per roster/facility pair, flat."""
-    fac = res.facility_fields(layout(spark, folder).facilities, extension_base)
+    fac = res.facility_fields(layout(spark, folder, place=False).facilities, extension_base)
     return fac.select("row_no", "line_no", "id", "name", "last_updated", "eg_value", "period_start", "siret",
                       F.transform("extensions", lambda e: e["code"]).alias("extension_codes"),
                       "address_line", "postal_code", "city", "part_of")
@@ -50,51 +46,43 @@ def facility_organizations(spark: SparkSession, folder: str,
 
 def locations(spark: SparkSession, folder: str) -> DataFrame:
     """One Location per joined facility that has a geolocation."""
-    fac = res.facility_fields(layout(spark, folder).facilities)
+    fac = res.facility_fields(layout(spark, folder, place=False).facilities)
     return res.location_fields(fac).select("row_no", "line_no", "id", "longitude", "latitude", "reprojected",
                                            "managing_organization")
 
 
 def union_resources(spark: SparkSession, folder: str) -> DataFrame:
     """All group, legal-entity, facility and location resources of all groups."""
-    return resource_table(spark, folder).select("ght_code", "kind", "id", "parent_id")
+    return res.outline(layout(spark, folder, place=False)).select("ght_code", "kind", "id", "parent_id")
 
 
 def order_entries(spark: SparkSession, folder: str) -> DataFrame:
     """Every resource numbered in its group's document order."""
-    return resource_table(spark, folder).select("ght_code", "entry_pos", "kind", "id")
+    return res.outline(layout(spark, folder)).select("ght_code", "entry_pos", "kind", "id")
 
 
 def group_hierarchy(spark: SparkSession, folder: str) -> DataFrame:
     """Organisations of each group and their parents, in document order, without locations.
 
-    Positions are renumbered without the locations: a facility moves up by the
-    number of locations placed before it in its group.
+    Positions are those of the documents less the locations placed before each organisation.
     """
     lay = layout(spark, folder)
-    ents = lay.entities
-    facs = lay.facilities
-    # Locations before an entity = locations of earlier entities of the group.
-    ent_locs = ents.select("ght_code", "row_no", "entry_pos").join(
-        facs.groupBy("row_no").agg(F.sum(F.col("has_loc").cast("long")).alias("nloc")), "row_no", "left")
-    ent_locs = exclusive_running_sums(ent_locs.withColumn("nloc", F.coalesce("nloc", F.lit(0))),
-                                      ["ght_code"], "row_no", {"locs_before": F.col("nloc")})
+    position = (F.col("entry_pos") - F.col("locs_before")).alias("entry_pos")
     groups = res.group_organizations(lay).select(
         "ght_code", F.lit(0).cast("long").alias("entry_pos"), F.lit("group").alias("kind"), "id", "name",
         F.lit(None).cast("string").alias("parent_id"))
-    e = ents.join(ent_locs.select("row_no", "locs_before"), "row_no").select(
-        "ght_code", (F.col("entry_pos") - F.col("locs_before")).alias("entry_pos"), F.lit("legal_entity").alias("kind"),
-        "id", F.col("etablissement").alias("name"), group_key("ght_code").alias("parent_id"))
-    f = facs.join(ent_locs.select("row_no", "locs_before"), "row_no").select(
-        "ght_code", (F.col("entry_pos") - F.col("locs_before") - F.col("loc_before")).alias("entry_pos"),
-        F.lit("facility").alias("kind"), F.concat(F.col("F"), F.lit("-"), F.col("nofinesset")).alias("id"),
+    entities = lay.entities.select(
+        "ght_code", position, F.lit("legal_entity").alias("kind"), "id", F.col("etablissement").alias("name"),
+        group_key("ght_code").alias("parent_id"))
+    facilities = lay.facilities.select(
+        "ght_code", position, F.lit("facility").alias("kind"), F.concat(F.col("F"), F.lit("-"), F.col("nofinesset")).alias("id"),
         F.col("rs").alias("name"), F.col("entity_id").alias("parent_id"))
-    return groups.unionByName(e).unionByName(f)
+    return groups.unionByName(entities).unionByName(facilities)
 
 
 def hierarchy_links(spark: SparkSession, folder: str) -> DataFrame:
     """Parent reference of every child resource."""
-    r = resource_table(spark, folder).filter(F.col("parent_id").isNotNull())
+    r = res.outline(layout(spark, folder, place=False)).filter(F.col("parent_id").isNotNull())
     return r.select("ght_code", "kind", "id",
                     F.when(F.col("kind") == "location", F.lit("managingOrganization"))
                     .otherwise(F.lit("partOf")).alias("field"),
@@ -103,7 +91,7 @@ def hierarchy_links(spark: SparkSession, folder: str) -> DataFrame:
 
 def narratives(spark: SparkSession, folder: str) -> DataFrame:
     """XHTML narrative of every group, legal-entity and facility resource."""
-    r = resource_table(spark, folder).filter(F.col("kind") != "location")
+    r = res.resource_table(layout(spark, folder, place=False)).filter(F.col("kind") != "location")
     return r.select("ght_code", "kind", "id", F.lit("generated").alias("status"),
                     F.col("resource.text.div").alias("div"))
 
@@ -136,11 +124,7 @@ def resource_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 def hierarchy_ancestors(spark: SparkSession, folder: str) -> DataFrame:
     """Every resource's ancestors up to its group, with their distance."""
-    lay = layout(spark, folder)
-    fac = res.facility_fields(lay.facilities)
-    edges = (lay.entities.select("ght_code", "id", group_key("ght_code").alias("parent_id"))
-             .unionByName(fac.select("ght_code", "id", "parent_id"))
-             .unionByName(res.location_fields(fac).select("ght_code", "id", "parent_id")))
+    edges = res.outline(layout(spark, folder, place=False)).select("ght_code", "id", "parent_id")
     return ancestors(edges, spark)
 
 
