@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from carefabric.session import materialize
 
 WORD = re.compile(r"[^\W\d_]+")
-REMEMBERED_WORDS = 300_000
+REMEMBERED_PIECES = 300_000
 
 
 @dataclass(frozen=True)
@@ -63,28 +63,31 @@ class LanguageModel:
 
 
 class Predictor(dict):
-    """Row numbers of words in a growing table of scores."""
+    """Row numbers of pieces of text between white space in a growing table of scores.
+
+    A piece such as `l'eau,` scores as the sum of its words, so texts need no search for words.
+    """
 
     def __init__(self, model: LanguageModel) -> None:
         super().__init__()
         self.model = model
         self.scores = np.zeros((1024, len(model.languages)))
 
-    def __missing__(self, word: str) -> int:
-        row = self[word] = len(self)
+    def __missing__(self, piece: str) -> int:
+        row = self[piece] = len(self)
         if row == len(self.scores):
             self.scores = np.concatenate([self.scores, np.zeros_like(self.scores)])
-        self.scores[row] = self.model.word_score(word)
+        self.scores[row] = sum(map(self.model.word_score, WORD.findall(piece.lower())), np.zeros(len(self.model.languages)))
         return row
 
     def __call__(self, text: str | None) -> tuple[str, float]:
         """(language, its share of the probability); `und` for a text without letters."""
         if not text or not any(map(str.isalpha, text)) or not self.model.languages:
             return "und", 0.0
-        if len(self) > REMEMBERED_WORDS:
+        if len(self) > REMEMBERED_PIECES:
             self.clear()
-        words = WORD.findall(text.lower())
-        rows = np.fromiter(map(self.__getitem__, words), dtype=np.int64, count=len(words))
+        pieces = text.split()
+        rows = np.fromiter(map(self.__getitem__, pieces), dtype=np.int64, count=len(pieces))
         total = self.scores[rows].sum(axis=0)
         best = int(total.argmax())
         return self.model.languages[best], float(1 / np.exp(total - total[best]).sum())
