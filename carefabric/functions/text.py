@@ -66,3 +66,8 @@ def file_time(name: Column | str) -> Column:
     """Timestamp (no time zone) from the 'YYYYMMDD-HHMM' before '.csv' in a registry file name."""
     stamp = F.regexp_extract(col_(name), r"(\d{8}-\d{4})\.csv$", 1)
     return F.try_to_timestamp(F.when(stamp != "", stamp), F.lit("yyyyMMdd-HHmm")).cast("timestamp_ntz")
+
+
+def fingerprint(fields: list[str]) -> Column:
+    """SHA-256 of the fields' values; equal exactly when every field is equal (null equal to null)."""
+    return F.sha2(F.to_json(F.struct(*[F.struct(F.col(c).alias("v")).alias(c) for c in fields])), 256)

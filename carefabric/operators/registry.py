@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carefabric.functions.geo import is_lambert93, to_position
-from carefabric.functions.text import present, value_or_null
+from carefabric.functions.text import fingerprint, present, value_or_null
 from carefabric.operators.roster import entity_rows
 from carefabric.sources.tables import FACILITY_FIELDS
 
@@ -101,11 +101,10 @@ def department_coverage(roster: DataFrame, facilities: DataFrame) -> DataFrame:
 
 def duplicate_facility_records(facilities: DataFrame) -> DataFrame:
     """Facility numbers on several lines; identical when all 32 fields agree."""
-    per_version = facilities.groupBy(*FACILITY_FIELDS).agg(
-        F.count(F.lit(1)).alias("n"), F.min("line_no").alias("first"))
-    return (per_version.groupBy("nofinesset").agg(
-        F.sum("n").alias("n_lines"), F.min("first").alias("first_line_no"),
-        (F.count(F.lit(1)) == 1).alias("identical"))
+    prints = facilities.select("nofinesset", "line_no", fingerprint(FACILITY_FIELDS).alias("fp"))
+    return (prints.groupBy("nofinesset").agg(
+        F.count(F.lit(1)).alias("n_lines"), F.min("line_no").alias("first_line_no"),
+        (F.min("fp") == F.max("fp")).alias("identical"))
         .filter(F.col("n_lines") >= 2))
 
 

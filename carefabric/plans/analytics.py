@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carefabric.functions import fhir
 from carefabric.functions.geo import to_position
 from carefabric.operators import approx
 from carefabric.operators import registry as reg

@@ -1,0 +1,48 @@
+"""Tables that merges replace as a whole, snapshot by snapshot.
+
+A merge reads the newest snapshot and writes the next one beside it; nothing is removed.  A snapshot
+counts once it is listed, so a merge that fails halfway leaves the table as it was.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def _newest(spark: SparkSession, table: str) -> tuple[int, str | None]:
+    """Number and folder of the newest snapshot; (0, None) where there is none."""
+    try:
+        listed = spark.read.parquet(f"{table}/listed")
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return 0, None
+        raise
+    newest = listed.agg(F.max(F.struct("number", "folder")).alias("s")).first()["s"]
+    return newest["number"], newest["folder"]
+
+
+def read_snapshot(spark: SparkSession, table: str) -> DataFrame | None:
+    """The table as the last merge left it, or None before the first."""
+    _, folder = _newest(spark, table.rstrip("/"))
+    return spark.read.parquet(f"{table.rstrip('/')}/{folder}") if folder else None
+
+
+def merge_snapshot(rows: DataFrame, table: str, combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Write combine(stored rows and new rows) as the table's next snapshot, and return it.
+
+    If combine gives the same result for rows merged together, one after the other or twice, so does
+    the table.  One merge into a table may run at a time.
+    """
+    spark, table = rows.sparkSession, table.rstrip("/")
+    number, folder = _newest(spark, table)
+    if folder:
+        rows = spark.read.parquet(f"{table}/{folder}").unionByName(rows)
+    written = f"snapshot-{number + 1}-{uuid.uuid4().hex}"
+    combine(rows).write.parquet(f"{table}/{written}")
+    spark.createDataFrame([(number + 1, written)], "number long, folder string").coalesce(1).write.mode("append").parquet(f"{table}/listed")
+    return spark.read.parquet(f"{table}/{written}")
