@@ -40,16 +40,16 @@ class LanguageModel:
         self.languages = languages
         self.longest_gram = longest_gram
         place = {language: k for k, language in enumerate(languages)}
-        self.tables: list[dict[str, np.ndarray]] = [{} for _ in range(longest_gram + 1)]
+        found: list[dict[str, np.ndarray]] = [{} for _ in range(longest_gram + 1)]
         totals = np.ones((longest_gram + 1, len(languages)))
         for language, text, n, count in counts:
-            self.tables[n].setdefault(text, np.zeros(len(languages)))[place[language]] += count
+            found[n].setdefault(text, np.zeros(len(languages)))[place[language]] += count
             totals[n, place[language]] += count
-        for table, total in zip(self.tables, totals):
-            for text, found in table.items():
-                table[text] = np.log((found + 0.5) / total)
+        # Plain numbers: for a few languages, sums of them are much quicker than those of small arrays.
+        self.tables: list[dict[str, list[float]]] = [
+            {text: np.log((numbers + 0.5) / total).tolist() for text, numbers in table.items()} for table, total in zip(found, totals)]
 
-    def word_score(self, word: str) -> np.ndarray:
+    def word_score(self, word: str) -> list[float]:
         known = self.tables[0].get(word)
         if known is not None:
             return known
@@ -58,8 +58,8 @@ class LanguageModel:
             table = self.tables[n]
             found = [table[g] for g in (marked[k:k + n] for k in range(len(marked) - n + 1)) if g in table]
             if found:
-                return np.mean(found, axis=0)
-        return np.zeros(len(self.languages))
+                return [sum(scores) / len(found) for scores in zip(*found)]
+        return [0.0] * len(self.languages)
 
 
 class Predictor(dict):
@@ -77,7 +77,8 @@ class Predictor(dict):
         row = self[piece] = len(self)
         if row == len(self.scores):
             self.scores = np.concatenate([self.scores, np.zeros_like(self.scores)])
-        self.scores[row] = sum(map(self.model.word_score, WORD.findall(piece.lower())), np.zeros(len(self.model.languages)))
+        words = [self.model.word_score(word) for word in WORD.findall(piece.lower())]
+        self.scores[row] = words[0] if len(words) == 1 else [sum(scores) for scores in zip(*words)] if words else 0.0
         return row
 
     def __call__(self, text: str | None) -> tuple[str, float]:
