@@ -8,7 +8,8 @@ Words are ordered by rarity.  Two similar sets must share a word among the first
 behind the shared one (positional filter).  A 128-bit map of each set bounds the difference of a
 pair from below, which rules most others out.  What remains is verified on the full sets.
 Families of many similar lines first lose what resembles their earliest line, which they find by
-the smallest hashes of their rarer words, so that no family is compared pair by pair.  Everything is an expression over columns.
+the smallest hashes of their rarer words, so that no family is compared pair by pair.  What is lost
+still counts as an earlier line for the rest.  Everything is an expression over columns.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ CELLS = 1 << 13            # word counts are kept for so many groups of words
 FAMILY_KEYS = 4            # chances of a line to meet the earliest line of its family
 BROADCAST_ROWS = 1_000_000
 MAPS = ("map_1", "map_2")  # the two halves of a set's map
-LONG = (1 << 16) - 1       # sizes and places from here on count as this many, and longer sets skip the filters by place
+LONG = (1 << 15) - 1       # sizes and places from here on count as this many, and longer sets skip the filters by place
 
 
 def _words(line: Column) -> Column:
@@ -106,16 +107,19 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
               .select(F.col("x.class").alias("a"), F.col("y.class").alias("b")))
     removed = materialize(_later_of_similar(family, classes, lines, rarity, similarity), "line-family")
 
-    # A row per word of a prefix is the bulk of what is shuffled, so word, place and size share a
-    # number.  Both sides read one shuffle: what only concerns y also names x, to stay behind it.
-    entries = (classes.join(removed, "class", "left_anti").select("class", "size", *MAPS, F.posexplode("prefix").alias("place", "word"))
+    # A row per word of a prefix is the bulk of what is shuffled, so word, place, size and whether
+    # the class is removed already share a number.  Both sides read one shuffle: what only concerns
+    # y also names x, to stay behind it.
+    gone = F.when(F.col("gone"), F.lit(LONG + 1)).otherwise(F.lit(0)).cast("long")
+    entries = (classes.join(removed.withColumn("gone", F.lit(True)), "class", "left")
+               .select("class", "size", *MAPS, gone.alias("gone"), F.posexplode("prefix").alias("place", "word"))
                .select("class", *MAPS, F.shiftleft("word", 32).bitwiseOR(F.shiftleft(F.least("place", F.lit(LONG)).cast("long"), 16))
-                       .bitwiseOR(F.least("size", F.lit(LONG)).cast("long")).alias("entry")))
+                       .bitwiseOR(F.col("gone")).bitwiseOR(F.least("size", F.lit(LONG)).cast("long")).alias("entry")))
 
     def side(name: str) -> dict[str, Column]:
         entry = F.col(f"{name}.entry")
         return {"word": F.shiftrightunsigned(entry, 32), "place": F.shiftrightunsigned(entry, 16).bitwiseAND(F.lit(LONG)),
-                "size": entry.bitwiseAND(F.lit(LONG)), **{m: F.col(f"{name}.{m}") for m in MAPS}, "class": F.col(f"{name}.class")}
+                "size": entry.bitwiseAND(F.lit(LONG)), "gone": entry.bitwiseAND(F.lit(LONG + 1)), **{m: F.col(f"{name}.{m}") for m in MAPS}, "class": F.col(f"{name}.class")}
 
     x, y = side("x"), side("y")
     # x is the larger set of a pair.  Fewer of the smaller set's words can be the first shared one.
@@ -124,7 +128,7 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     first_shared = y["place"] <= F.least(x["size"], y["size"]) - F.ceil(both_share * F.least(x["size"], y["size"]) - 1e-9)
     least_shared = F.ceil(both_share / 2 * (x["size"] + y["size"]) - 1e-9)
     enough_left = F.least(x["size"] - x["place"], y["size"] - y["place"]) >= least_shared - F.least(x["place"], y["place"])
-    possible = (x["size"] == LONG) | first_shared & enough_left
+    possible = ((x["size"] == LONG) | first_shared & enough_left) & (x["gone"].bitwiseAND(y["gone"]) == 0)
     pairs = (entries.alias("x").join(entries.alias("y"), (x["word"] == y["word"]) & larger & possible & _near(x, y, similarity))
              .select(F.least(x["class"], y["class"]).alias("a"), F.greatest(x["class"], y["class"]).alias("b")))
     removed = removed.unionByName(_later_of_similar(pairs, classes, lines, rarity, similarity)).distinct().withColumn("gone", F.lit(True))

@@ -79,16 +79,17 @@ def test_one_of_each_group_stays_without_ids_and_with_repeats(spark, texts):
 
 
 def test_repeated_lines_go_and_nothing_else(spark, texts):
+    rng, base = random.Random(4), [f"f{k}" for k in range(10)]
+    family = [" ".join(w if k not in other else f"{w}x{rng.randrange(3)}" for k, w in enumerate(base))
+              for other in (rng.sample(range(10), rng.randrange(4)) for _ in range(120))]
+    texts = [*texts, *family]   # many near copies, of which some resemble only copies that go themselves
     docs = table(spark, texts)
     result = {r["doc_id"]: r for r in line_dedup.remove_repeated_lines(docs).collect()}
     lines = [(k, n, frozenset(SPACED.findall(line.lower()))) for k, t in enumerate(texts) if t is not None for n, line in enumerate(t.split("\n"))]
     removed = {(r["doc_id"], n) for r in line_dedup.repeated_lines(docs).collect() for n in r["removed"]}
     for place, (k, n, words) in enumerate(lines):
         earlier = [(j, m) for j, m, other in lines[:place] if words and other and 10 * len(words & other) >= 8 * len(words | other)]
-        if (k, n) in removed:
-            assert earlier
-        else:
-            assert all(e in removed for e in earlier)
+        assert ((k, n) in removed) == bool(earlier)
     for k, text in enumerate(texts):
         kept = None if text is None else "\n".join(line for n, line in enumerate(text.split("\n")) if (k, n) not in removed)
         assert result[k]["text"] == kept
