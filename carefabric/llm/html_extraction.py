@@ -1,9 +1,9 @@
 """Main text of web pages, from where a host's pages agree that it stands.
 
-Each page votes for the container that holds most of its readable text, named by the
-generalised path of tags and classes that leads to it.  Spark counts the votes per host.  The
-winning path then tells for every page of the host which containers to extract, so that a page
-with little text, or with a long comment, follows the others.
+Each page votes for the smallest container that holds all of its article, named by the
+generalised path of tags and classes that leads to it.  Spark counts the votes per host.  A page
+follows the winning path if no part of its own article lies outside, so that a page with a long
+comment beside the article, or with a quoted article in its text, is read like the others.
 """
 
 from __future__ import annotations
@@ -34,31 +34,64 @@ BLOCKS = CONTAINERS | frozenset(
     "hr html legend li nav ol p pre summary th thead tr ul".split())
 ALONE = {"p": "p", "li": "li", "dt": "dt", "dd": "dd", "tr": "tr", "td": "td", "th": "th", "option": "option"}
 UNREAD = frozenset("aside button footer form head header label menu nav".split())
-# Parts of class and id names, and roles, that mark what is not the article.
+# Roles, and class and id names or their last parts, that mark what is not the article.
 UNREAD_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary "
     "consent contentinfo cookie cookies disqus footer header login menu modal nav navbar navigation newsletter notice "
     "notices popup promo promoted related replies respond search share sharing sidebar social sponsor sponsored "
     "subscribe toolbar widget".split())
-MOST = 0.75  # of the readable text makes a container the page's choice
+COMMENTS = frozenset("comment comments disqus replies respond".split())   # may well be longer than the article
+LAYOUT = re.compile(r"(?:has|no|with|without)[-_]")   # such names tell what stands beside the element
+ROOT = re.compile(r"/(?:article|main)(?=/|\Z)")
+MOST = 0.75  # of the readable text in article or main elements makes these the page's article
+
+
+def _marks(names: dict[str, str]) -> set[str]:
+    """The unread names among whole class names, ids and roles and their last parts."""
+    found = set()
+    for name in " ".join(names.values()).split():
+        if not LAYOUT.match(name):
+            found.add(([part for part in re.split(r"[^a-z]+", name) if part] or [""])[-1])
+    return found & UNREAD_NAMES
+
+
+def _readable(blocks: list[tuple[str, str, tuple[int, ...], bool]], comments: set[int]) -> list[tuple[str, str]]:
+    """(path, text) of the blocks outside unread elements.
+
+    A block comes with the numbers of the elements around it that look unread, and whether it is a
+    paragraph.  Such an element is read after all if it holds most of the page's paragraphs, or
+    the only text in an article or main element.
+    """
+    sizes: Counter[int] = Counter()
+    total = 0
+    for _, text, around, paragraph in blocks:
+        if paragraph and comments.isdisjoint(around):
+            total += len(text)
+            sizes.update(dict.fromkeys(around, len(text)))
+    read = {element for element, size in sizes.items() if 2 * size > total}
+    rooted = [set(around) - read for path, _, around, _ in blocks if ROOT.search(path)]
+    fewest = min(map(len, rooted), default=0)
+    read = read.union(*(around for around in rooted if len(around) == fewest))
+    return [(path, text) for path, text, around, _ in blocks if read.issuperset(around)]
 
 
 def text_blocks(page: str) -> list[tuple[str, str]]:
     """(path of the container, text) of every readable block in page order."""
-    found: list[tuple[str, str]] = []
+    found: list[tuple[str, str, tuple[int, ...], bool]] = []
     pieces: list[str] = []
-    stack = [("", "", False)]   # tag, container path, unread
+    elements, comments = 0, set()   # blocks that look unread, and those of them with comments
+    stack: list[tuple[str, str, tuple[int, ...], bool]] = [("", "", (), False)]   # tag, container path, such blocks around, unread inline
 
     def flush() -> None:
         if pieces:
             text = " ".join(html.unescape("".join(pieces)).split())
             if text:
-                found.append((stack[-1][1], text))
+                found.append((stack[-1][1], text, stack[-1][2], any(entry[0] == "p" for entry in stack)))
             pieces.clear()
 
     at = 0
     for m in MARKUP.finditer(page):
-        if m.start() > at and not stack[-1][2]:
+        if m.start() > at and not stack[-1][3]:
             pieces.append(page[at:m.start()])
         at = m.end()
         tag = (m["tag"] or "").lower()
@@ -82,42 +115,58 @@ def text_blocks(page: str) -> list[tuple[str, str]]:
                     break
                 if stack[depth][0] in CONTAINERS or stack[depth][0] in ("ul", "ol", "dl"):
                     break
-        _, path, unread = stack[-1]
+        _, path, around, unread = stack[-1]
         names = {a[1].lower(): (a[2] or a[3] or a[4] or "").lower() for a in ATTRIBUTE.finditer(m["rest"])} if m["rest"] else {}
         if not unread and tag not in ("html", "body", "main", "article"):
-            unread = tag in UNREAD or not UNREAD_NAMES.isdisjoint(re.split(r"[^a-z]+", " ".join(names.values())))
-        if tag in CONTAINERS:
-            classes = sorted(re.sub(r"\d+", "#", names.get("class", "")).split())
+            marks = _marks(names) if names else set()
+            if tag in UNREAD or marks:
+                if tag in BLOCKS:
+                    elements += 1
+                    around = (*around, elements)
+                    if marks & COMMENTS:
+                        comments.add(elements)
+                else:
+                    unread = True
+        if tag in ("article", "main"):   # whatever their classes, those side by side belong together
+            path = f"{path}/{tag}"
+        elif tag in CONTAINERS:
+            classes = sorted(re.sub(r"\d+", "#", names.get("class", "").replace("/", "|")).split())
             path = f"{path}/{'.'.join([tag, *classes])}"
-        stack.append((tag, path, unread))
-    if not stack[-1][2]:
+        stack.append((tag, path, around, unread))
+    if not stack[-1][3]:
         pieces.append(page[at:])
     flush()
-    return found
+    return _readable(found, comments)
+
+
+def _article_paths(blocks: list[tuple[str, str]]) -> list[str]:
+    """Paths of the outermost article and main elements with text."""
+    return list({path[:root.end()] for path, _ in blocks if (root := ROOT.search(path))})
+
+
+def _within(path: str, container: str) -> bool:
+    return path == container or path.startswith(f"{container}/")
 
 
 def main_container(blocks: list[tuple[str, str]]) -> str | None:
-    """The deepest path whose containers hold most of the text."""
-    sizes: Counter[str] = Counter()
-    for path, text in blocks:
-        while True:
-            sizes[path] += len(text)
-            if not path:
-                break
-            path = path.rpartition("/")[0]
-    most = [path for path, size in sizes.items() if size >= MOST * sizes[""]]
-    return max(most, key=lambda path: (path.count("/"), path)) if most else None
+    """The deepest path that holds all article and main elements, or all text where they hold too little."""
+    if not blocks:
+        return None
+    paths = _article_paths(blocks)
+    if sum(len(text) for path, text in blocks if ROOT.search(path)) < MOST * sum(len(text) for _, text in blocks):
+        paths = [path for path, _ in blocks]
+    first, last = min(parts := [path.split("/") for path in paths]), max(parts)
+    same = next((k for k, (a, b) in enumerate(zip(first, last)) if a != b), min(len(first), len(last)))
+    return "/".join(first[:same])
 
 
 def main_text(page: str | None, path: str | None) -> str:
-    """Text below the path, one line per block; the page's own choice where the path has none."""
+    """Text below the path, one line per block; below the page's own choice if the path misses a part of its article."""
     blocks = text_blocks(page or "")
-    for chosen in (path, main_container(blocks)):
-        if chosen is not None:
-            lines = [text for at, text in blocks if at == chosen or at.startswith(f"{chosen}/")]
-            if lines:
-                return "\n".join(lines)
-    return ""
+    article = _article_paths(blocks) or [at for at, _ in blocks]
+    if path is None or not all(_within(at, path) for at in article):
+        path = main_container(blocks)
+    return "\n".join(text for at, text in blocks if _within(at, path or ""))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

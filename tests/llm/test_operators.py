@@ -222,6 +222,24 @@ def test_main_text_of_pages(spark):
     assert found == {1: "Title & more\nFirst part.\nSecond part.", 2: "", 3: "", 4: "Only text"}
 
 
+@pytest.mark.parametrize("page, expected", [
+    ("<article><h1>Title</h1><p>Lead</p><div class='body'><p>{long}</p></div></article>", "Title\nLead\n{long}"),
+    ("<article><p>Before</p><table><tr><td>{long}</table><p>After</p></article>", "Before\n{long}\nAfter"),
+    ("<div><h1>Title</h1><div class='text'><p>{long}</p></div></div>", "Title\n{long}"),
+    ("<div class='content has-sidebar'><article><p>{long}</p></article><div class='sidebar'>Links</div></div>", "{long}"),
+    ("<div class='content-sidebar-wrap'><main><p>{long}</p></main></div>", "{long}"),
+    ("<div class='page-widget'><main><p>{long}</p><div class='comments'><article><p>Me too</p></article></div></main></div>", "{long}"),
+    ("<form><p>{long}</p><div class='ad'><p>Buy</p></div></form>", "{long}"),
+    ("<article><p>Short</p><div class='comments'><p>{long}</p></div></article>", "Short"),
+])
+def test_whole_articles_are_found(page, expected):
+    long = "many words " * 30 + "end"
+    page, expected = page.format(long=long), expected.format(long=long)
+    own = html_extraction.main_container(html_extraction.text_blocks(page))
+    assert html_extraction.main_text(page, own) == expected
+    assert html_extraction.main_text(page, "/article/div.body") == expected   # where other pages have their text
+
+
 def test_empty_tables(spark):
     docs = table(spark, ["x"]).filter("doc_id < 0")
     benchmark = spark.createDataFrame([], "item_id long, text string")
