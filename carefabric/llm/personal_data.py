@@ -53,8 +53,16 @@ LOOK_ALIKES |= {chr(0xFF01 + k): chr(0x21 + k) for k in range(94)}
 LOOK_ALIKES |= {"﹫": "@", "․": ".", "。": ".", "·": ".", "‐": "-", "‑": "-", "–": "-", "−": "-"}
 SPELLED = dict(zip("zero one two three four five six seven eight nine".split(), "0123456789"))
 _NUMBER = "(?:" + "|".join(SPELLED) + ")"
+_FEW = rf"{_NUMBER}(?:[\s,-]+{_NUMBER}){{0,18}}"
+_AFTER_DOT = "(?:" + "|".join(rf"(?<={number}\.)" for number in [*SPELLED, "[0-9]"]) + ")"
 _OPEN, _CLOSE = r"(?<!\s)\s*[\[({<]\s*", r"\s*[\])}>]\s*"
 
+
+def _as_digits(m: re.Match) -> str:
+    found = m.group().lower()
+    return "+" * found.startswith("plus") + "".join(SPELLED[d] for d in re.findall(_NUMBER, found))
+
+
 LOOK_ALIKE = re.compile("[" + re.escape("".join(LOOK_ALIKES)) + "]")
 DISGUISES = (
     (re.compile(_OPEN + r"(?:at|@)" + _CLOSE, re.I), lambda m: "@"),
@@ -62,9 +70,10 @@ DISGUISES = (
     # "name at host dot org": plain words count only together.
     (re.compile(r"(?<=[A-Za-z0-9])\s+at\s+(?!(?:an?|the|this|that|my|our|your|their)\s)(?=[A-Za-z0-9-]+\s+dot\s+[A-Za-z])", re.I), lambda m: "@"),
     (re.compile(r"(?<=[A-Za-z0-9])\s+dot\s+(?=[A-Za-z0-9])", re.I), lambda m: "."),
+    # Spelled digits before or after a dot with digits on its other side, as in IP addresses.
+    (re.compile(rf"(?:\bplus[\s-]+)?\b{_FEW}(?=\.(?:{_NUMBER}\b|[0-9]))|{_AFTER_DOT}{_FEW}\b", re.I), _as_digits),
     # Seven or more spelled digits in a row, perhaps after "plus".
-    (re.compile(rf"(?:\bplus[\s-]+)?\b{_NUMBER}(?:[\s,-]+{_NUMBER}){{6,}}\b", re.I),
-     lambda m: "+" * m.group().lower().startswith("plus") + "".join(SPELLED[d] for d in re.findall(_NUMBER, m.group().lower()))),
+    (re.compile(rf"(?:\bplus[\s-]+)?\b{_NUMBER}(?:[\s,-]+{_NUMBER}){{6,}}\b", re.I), _as_digits),
 )
 HINTS = (re.compile(r"[\[({<]\s*(?:at|dot|@|\.)\s*[\])}>]|\sdot\s", re.I), re.compile(rf"\b{_NUMBER}[\s,-]+{_NUMBER}[\s,-]+{_NUMBER}\b", re.I))
 
@@ -128,12 +137,13 @@ def disguised_spans(text: str) -> list[tuple[int, int, int]]:
 def personal_data(text: str | None) -> list[tuple[str, int, int, bool]]:
     """(kind, start, end, disguised) in code points by start; a null text holds nothing.
 
-    Data found as written always stays.  Disguised data is added where it overlaps none.
+    Data found as written always stays.  Disguised data is added unless data of its kind found as
+    written covers it, so the two may overlap where only a part of an address is disguised.
     """
     if not text:
         return []
     plain = plain_spans(text)
-    more = [s for s in disguised_spans(text) if not any(s[0] < p[2] and p[0] < s[2] for p in plain)]
+    more = [s for s in disguised_spans(text) if not any(p[1] == s[1] and p[0] <= s[0] and s[2] <= p[2] for p in plain)]
     return [(KINDS[kind], start, end, hidden) for (start, kind, end), hidden in
             sorted([(s, False) for s in plain] + [(s, True) for s in set(more)])]
 

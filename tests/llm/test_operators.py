@@ -168,6 +168,9 @@ def test_token_ids_equal_the_tokenizers_library(spark):
     ("jane [at] mail (dot) example [dot] org", ["jane [at] mail (dot) example [dot] org"]),
     ("jаne＠example.org", ["jаne＠example.org"]),   # a Cyrillic letter and a full-width sign
     ("plus one five five five zero one zero zero one nine nine", ["plus one five five five zero one zero zero one nine nine"]),
+    ("to jоhn.smith@example.com", ["jоhn.smith@example.com", "hn.smith@example.com"]),   # only the o is Cyrillic
+    ("host one nine two dot one six eight dot one dot two zero, up", ["one nine two dot one six eight dot one dot two zero"]),
+    ("host 192 dot one six eight dot 1 dot seven", ["192 dot one six eight dot 1 dot seven"]),
     ("host 10.0.0.300 or 10.0.0.3", ["10.0.0.3"]),
     ("look at the dot com era, one two three", []), ("", []), (None, []),
 ])
