@@ -1,7 +1,9 @@
 """Licence statements in texts: ordered signature rules behind a keyword filter.
 
 Every licence of the table below yields one rule for each way of naming it, which makes some
-hundreds of regular expressions.  A rule runs only on texts that hold its keyword.  Where
+hundreds of regular expressions.  Signatures written one by one find licence texts and standard
+headers that do not name their licence in such a way.  Words may be parted by any white space and
+comment marks.  A rule runs only on texts that hold its keyword.  Where
 detections overlap, the rule of higher priority wins, and then the longer stretch; what lies
 inside a winner is suppressed.  Three fixed phrases are always reported besides.
 """
@@ -69,6 +71,41 @@ STATEMENTS = (
     (1, 0.6, "licen", r"licen[cs]e: ?{}"),
 )
 
+# Priority, label, keyword, pattern of a licence's own text or standard header.
+_BSD = "redistributions? and use in source and binary forms,? with or without modification,? (?:is|are) permitted provided that"
+_CLAUSES = "(?:(?!this software is provided|redistributions? and use in source).){0,3000}?"   # up to the disclaimer
+_FREELY = "permission to use, copy, modify,? and(?:/or)? distribute this software for any purpose with or without fee is hereby granted"
+_PUBLISHED = r",? as published by the free software foundation[;:,]? ?(?:either )?version"
+SIGNATURES = (
+    (7, "mit", "hereby", "permission is hereby granted, free of charge, to any person obtaining a copy of"),
+    (7, "bsl-1.0", "hereby", "permission is hereby granted, free of charge, to any person or organization obtaining a copy of"),
+    (8, "isc", "hereby", f"{_FREELY}, provided that the above copyright notice"),
+    (7, "0bsd", "hereby", _FREELY),
+    (9, "bsd-4-clause", "redistribution", f"{_BSD}{_CLAUSES}all advertising materials mentioning"),
+    (8, "bsd-3-clause", "redistribution", f"{_BSD}{_CLAUSES}(?:neither the names? of|may not be used to endorse)"),
+    (7, "bsd-2-clause", "redistribution", _BSD),
+    (7, "zlib", "damages", "in no event will the authors? be held liable for any damages arising from the use of this software"),
+    (7, "unlicense", "unencumbered", "this is free and unencumbered software released into the public domain"),
+    (7, "wtfpl", "fuck", "do what the fuck you want to public license"),
+    (7, "cc0-1.0", "deed", "the person who associated a work with this deed has dedicated the work to the public domain"),
+    (7, "ms-pl", "accompanying", "this license governs use of the accompanying software. if you use the software, you accept this license"),
+    (7, "apache-2.0", "apache", r"apache license,? version 2\.0, january 2004"),
+    (7, "mpl-2.0", "mozilla", r"subject to the terms of the mozilla public license, v\. ?2\.0"),
+    (7, "mpl-1.1", "mozilla", r"subject to the mozilla public license,? version 1\.1"),
+    (7, "gfdl-1.3", "documentation", r"under the terms of the gnu free documentation license, version 1\.3"),
+    *((7, f"{label}-{version}", "general", rf"gnu {name}general public license{_PUBLISHED} {re.escape(version.removesuffix('.0'))}(?:\.0)?(?!\.[0-9])")
+      for label, name, versions in (("gpl", "", ("2.0", "3.0")), ("lgpl", "(?:lesser|library) ", ("2.0", "2.1", "3.0")), ("agpl", "affero ", ("3.0",)))
+      for version in versions),
+    *((7, label, "general", f"gnu {name}general public license version {dated}") for label, name, dated in (
+        ("gpl-2.0", "", "2, june 1991"), ("gpl-3.0", "", "3, 29 june 2007"), ("lgpl-2.1", "lesser ", r"2\.1, february 1999"),
+        ("lgpl-3.0", "lesser ", "3, 29 june 2007"), ("agpl-3.0", "affero ", "3, 19 november 2007"))),
+    *((7, f"cc-{terms}-{version}", "creativecommons", rf"creativecommons\.org/licenses/{terms}/{re.escape(version)}")
+      for terms in ("by", "by-sa", "by-nc", "by-nd", "by-nc-sa", "by-nc-nd") for version in ("2.0", "2.5", "3.0", "4.0")),
+    (7, "cc0-1.0", "creativecommons", r"creativecommons\.org/publicdomain/zero/1\.0"),
+)
+# What may part two words: white space, also unbroken, with the marks of comments after it.
+_BETWEEN = rb"(?:(?:\s|\xc2\xa0)(?:[\s*#/;%>|!-]|\xc2\xa0)*+)"
+
 # Words that must stand one after another, whatever separates them.
 PHRASES = ((("cc", "by"), "cc-by"), (("general", "public", "license"), "gpl"), (("all", "rights", "reserved"), "reserved"))
 _WORD, _GAP = rb"[0-9a-z\x80-\xff]", rb"[^0-9a-z\x80-\xff]+"
@@ -84,11 +121,17 @@ class Rule:
     pattern: re.Pattern
 
 
-RULES = tuple(
-    Rule(label, priority, confidence, sign.encode(), tuple(k.encode() for k in keywords.split("|")),
-         re.compile(rb"(?<![0-9a-z])" + statement.format(name).encode() + rb"(?![0-9a-z])"))
-    for priority, confidence, sign, statement in STATEMENTS for label, keywords, name in LICENSES)
-RULE_SIGNS = tuple(dict.fromkeys(sign.encode() for _, _, sign, _ in STATEMENTS))
+def _compiled(pattern: str) -> re.Pattern:
+    spaced = pattern.replace("[ -]", "(?: |-)").encode().replace(b" ", _BETWEEN)
+    return re.compile(rb"(?<![0-9a-z])" + spaced + rb"(?![0-9a-z])", re.S)
+
+
+RULES = (
+    *(Rule(label, priority, confidence, sign.encode(), tuple(k.encode() for k in keywords.split("|")), _compiled(statement.format(name)))
+      for priority, confidence, sign, statement in STATEMENTS for label, keywords, name in LICENSES),
+    *(Rule(label, priority, 1.0, sign.encode(), (sign.encode(),), _compiled(pattern)) for priority, label, sign, pattern in SIGNATURES))
+RULE_SIGNS = tuple(dict.fromkeys(rule.sign for rule in RULES))
+ENOUGH_SIGNS = frozenset(rule.sign for rule in RULES) - {b"see", b"licen"}   # the others need "licen" besides
 NAME_KEYWORDS = tuple(dict.fromkeys(word for rule in RULES for word in rule.keywords))
 PHRASE_RULES = tuple((words[0].encode(), words[-1].encode(), label,
                       re.compile(b"(?<!" + _WORD + b")" + _GAP.join(w.encode() for w in words) + b"(?!" + _WORD + b")"))
@@ -99,7 +142,7 @@ LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 def detections(text: bytes) -> list[tuple[int, int, Rule]]:
     """(start, end, rule) of the statements in a lower-cased text that nothing suppresses."""
     signs = {sign for sign in RULE_SIGNS if sign in text}
-    if not signs or b"licen" not in text and not signs & {b"under", b"governed", b"spdx"}:
+    if not signs or b"licen" not in text and not signs & ENOUGH_SIGNS:
         return []
     words = {word for word in NAME_KEYWORDS if word in text}
     found = [(m.start(), m.end(), rule) for rule in RULES if rule.sign in signs and not words.isdisjoint(rule.keywords)

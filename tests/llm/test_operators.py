@@ -191,6 +191,24 @@ def test_licenses(spark):
     assert [(p["label"], p["word"]) for p in rows[2]["phrases"]] == [("reserved", 0)]
 
 
+@pytest.mark.parametrize("text, expected", [
+    ("Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software", ["mit"]),
+    ("Permission to use, copy, modify, and/or distribute this software for any\n * purpose with or without fee is hereby granted, "
+     "provided that the above\n * copyright notice", ["isc"]),
+    ("{bsd} the following conditions are met: 1. 2. THIS SOFTWARE IS PROVIDED as is. Neither the name of", ["bsd-2-clause"]),
+    ("{bsd} the following conditions are met: 1. 2. 3. Neither the name of X. THIS SOFTWARE IS PROVIDED", ["bsd-3-clause"]),
+    ("{bsd} the following conditions are met: 3. All advertising materials mentioning X. 4. Neither the name of", ["bsd-4-clause"]),
+    ("under the terms of the GNU General Public License as published by\n# the Free Software Foundation; either version 3 of the License", ["gpl-3.0"]),
+    ("the GNU Lesser General Public\n// License as published by the Free Software Foundation; either\n// version 2.1 of", ["lgpl-2.1"]),
+    ("/* Licensed under the Apache\n * License, Version 2.0 */", ["apache-2.0"]),
+    ("https://creativecommons.org/licenses/by-sa/4.0/", ["cc-by-sa-4.0"]),
+    ("Permission is hereby granted to enter. Redistribution of wealth", []),
+])
+def test_licence_texts_and_wrapped_notices(text, expected):
+    text = text.replace("{bsd}", "Redistribution and use in source and binary forms, with or without\n;; modification, are permitted provided that")
+    assert [rule.label for _, _, rule in licenses.detections(text.lower().encode())] == expected
+
+
 def test_shards_are_gapless_and_even_and_few_documents_move(spark, texts):
     docs = table(spark, [f"t{k}" for k in range(4001)])
     before = {r["doc_id"]: (r["shard"], r["slot"]) for r in sharding.assign_shards(docs, 10).collect()}
