@@ -1,4 +1,4 @@
-"""Ready-made jobs `(spark, folder) -> DataFrame` over the tables documents, pages and benchmark.
+"""Ready-made jobs `(spark, folder) -> DataFrame` over the tables documents, pages, benchmark and embeddings.
 
 Each job applies one operator of this package to a whole table and returns one row per
 document or page.  The operators themselves take any DataFrame with the same columns and
@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carefabric.llm import (bpe, decontamination, html_extraction, language_id, licenses, line_dedup, near_dedup,
-                            personal_data, quality, sharding)
+from carefabric.llm import (bpe, chat_format, decontamination, html_extraction, language_id, licenses, line_dedup, near_dedup,
+                            personal_data, quality, sharding, vector_codes)
+from carefabric.session import materialize
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -99,3 +100,30 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     return bpe.decode(encoded).select(
         "doc_id", F.size("token_ids").cast("long").alias("n_tokens"), _sha256_of_list(F.col("token_ids")).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def vector_code_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector as four codes, with its error, the error of all vectors of its label, and a digest of the codebooks."""
+    coded, books = vector_codes.compress(_table(spark, folder, "embeddings"))
+    coded = materialize(coded, "vector-errors")
+    per_label = coded.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error"))
+    return coded.join(per_label, F.col("label").eqNullSafe(F.col("_label"))).select(
+        "vec_id", F.lower(F.hex("codes")).alias("code"), "error", "label_error", F.lit(books.digest()).alias("codebooks_sha256"))
+
+
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Per conversation what its training windows hold: all turns once, and the text that counts for the loss."""
+    joined = lambda texts: F.array_join(texts, "")
+    windows = chat_format.format_conversations(turns).select(
+        "conv_id", "window", F.length("text").alias("chars"), chat_format.trained_texts(F.col("text"), F.col("loss")).alias("trained"),
+        F.expr("n_repeated + 1").alias("first_new"), chat_format.read_turns(F.col("text")).alias("turns"))
+    new = F.slice("turns", F.col("first_new"), F.size("turns"))
+    parts = windows.select("conv_id", "chars", F.size("turns") - F.col("first_new") + 1, F.struct(
+        "window", joined(F.transform(new, lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))).alias("turns"),
+        joined(F.col("trained")).alias("trained")).alias("part")).toDF("conv_id", "chars", "new_turns", "part")
+    whole = parts.groupBy("conv_id").agg(
+        F.sum("new_turns").alias("n_turns"), F.sum("chars").alias("formatted_chars"), F.sum(F.length("part.trained")).alias("loss_chars"),
+        F.sort_array(F.collect_list("part")).alias("parts"))
+    digest = lambda field: F.sha2(joined(F.col(f"parts.{field}")).cast("binary"), 256)
+    return whole.select("conv_id", "n_turns", digest("turns").alias("turns_sha256"), "loss_chars",
+                        digest("trained").alias("loss_sha256"), "formatted_chars")
