@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 import xml.etree.ElementTree as ET
 
 import pandas as pd
@@ -23,18 +24,18 @@ def _value(element: ET.Element, *path: str) -> str | None:
     return found.get("value") if found is not None else None
 
 
+_DECIMAL = re.compile(r"\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d{1,3})?\s*", re.ASCII)
+
+
 def _number(text: str | None) -> float | None:
-    try:
-        number = float(text or "")
-    except ValueError:
-        return None
+    number = float(text) if _DECIMAL.fullmatch(text or "") else math.inf
     return number if math.isfinite(number) else None
 
 
 def bundle_entries(content: str | None) -> tuple[str | None, list[dict]]:
     """(why the document gives no rows, its resources)."""
     try:
-        root = ET.fromstring((content or "").encode())
+        root = ET.fromstring(content or "")
     except (ET.ParseError, ValueError) as error:
         return str(error), []
     if root.tag != f"{_NS}Bundle":

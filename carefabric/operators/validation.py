@@ -24,19 +24,19 @@ FHIR_NS = "http://hl7.org/fhir"
 # Element names the published documents may use in the FHIR namespace.
 KNOWN_ELEMENTS = frozenset("""
 Bundle type entry resource Organization Location CodeSystem concept code display id meta lastUpdated
-text extension valueCoding system identifier use value period start coding name address line city
+text status extension valueCoding system identifier use value period start coding name address line city
 postalCode state partOf reference position longitude latitude managingOrganization
 """.split())
 
-ID_PATTERN = re.compile(r"[A-Za-z0-9\-\.]{1,64}")
+ID_PATTERN = r"[A-Za-z0-9\-\.]{1,64}"
 
 
-def document_is_valid(document: str | bytes | None, elements: frozenset[str] = KNOWN_ELEMENTS) -> bool:
-    """Bytes are decoded as the document itself declares; what cannot be decoded is not valid."""
+def document_is_valid(document: str | bytes | None, elements: frozenset[str] = KNOWN_ELEMENTS, id_pattern: str = ID_PATTERN) -> bool:
+    """Bytes are decoded as the document itself declares, text is taken as it is; what cannot be decoded is not valid."""
     if document is None:
         return False
     try:
-        root = ET.fromstring(document.encode("utf-8") if isinstance(document, str) else bytes(document))
+        root = ET.fromstring(document if isinstance(document, str) else bytes(document))
     except (ET.ParseError, LookupError, ValueError):
         return False
     prefix = "{" + FHIR_NS + "}"
@@ -48,16 +48,16 @@ def document_is_valid(document: str | bytes | None, elements: frozenset[str] = K
         local = el.tag[len(prefix):]
         if local not in elements:
             return False
-        if local == "id" and not ID_PATTERN.fullmatch(el.get("value") or ""):
+        if local == "id" and not re.fullmatch(id_pattern, el.get("value") or ""):
             return False
     return True
 
 
-def validate_documents(files: DataFrame, elements: frozenset[str] = KNOWN_ELEMENTS) -> DataFrame:
-    """file_id, path, valid for every document, as text or bytes; elements names those allowed."""
+def validate_documents(files: DataFrame, elements: frozenset[str] = KNOWN_ELEMENTS, id_pattern: str = ID_PATTERN) -> DataFrame:
+    """file_id, path, valid for every document, as text or bytes; elements names those allowed, and id_pattern fits whole ids."""
     @F.pandas_udf(T.BooleanType())
     def is_valid(docs: pd.Series) -> pd.Series:
-        return docs.map(lambda document: document_is_valid(document, elements)).astype(bool)
+        return docs.map(lambda document: document_is_valid(document, elements, id_pattern)).astype(bool)
 
     return files.select("file_id", "path", is_valid(F.col("content")).alias("valid"))
 

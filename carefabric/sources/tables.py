@@ -25,6 +25,9 @@ FACILITY_FIELDS = [
 # The 6 fields of a geolocation record, in source order.
 GEO_FIELDS = ["geolocalisation", "nofinesset", "coordxet", "coordyet", "sourcecoordet", "datemaj"]
 
+# The 9 fields of a record of the registry's history; the last two are dates.
+HISTORY_FIELDS = ["nofinesset", "nofinessej", "rs", "numvoie", "typvoie", "voie", "ligneacheminement", "date_debut", "date_fin"]
+
 NOMENCLATURE_FIELDS = ["ligne", "code", "lib", "lib65", "lib40"]
 
 
@@ -60,6 +63,20 @@ SCHEMAS: dict[str, T.StructType] = {
     "xml_files": T.StructType([
         T.StructField("file_id", T.LongType()), T.StructField("path", T.StringType()),
         T.StructField("content", T.StringType())]),
+    "xml_schemas": T.StructType([
+        T.StructField("schema_id", T.LongType()), T.StructField("path", T.StringType()),
+        T.StructField("content", T.StringType())]),
+    "schema_documents": T.StructType([
+        T.StructField("document_id", T.LongType()), T.StructField("path", T.StringType()),
+        T.StructField("content", T.StringType())]),
+    "registry_history": T.StructType([
+        T.StructField("record_id", T.LongType()), T.StructField("annee", T.LongType()), *_strings(HISTORY_FIELDS[:-2]),
+        *[T.StructField(n, T.DateType()) for n in HISTORY_FIELDS[-2:]]]),
+    "urban_geo": T.StructType([
+        T.StructField("line_no", T.LongType()), T.StructField("nofinesset", T.StringType()),
+        T.StructField("coordxet", T.DoubleType()), T.StructField("coordyet", T.DoubleType()),
+        T.StructField("sourcecoordet", T.StringType())]),
+    "facility_searches": T.StructType([T.StructField("search_id", T.LongType()), T.StructField("words", T.StringType())]),
 }
 
 
