@@ -11,7 +11,7 @@ Everything is an expression over columns; the estimates are sums that Spark aggr
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carefabric.llm.columns import pack, unpack
@@ -29,8 +29,8 @@ FEATURES = {
 CORE_SHARE = 0.75
 # The nearest three quarters of normal data in five dimensions vary less than all of it, by this factor.
 CORE_CORRECTION = 1.41
-STEPS = 3
-LEAST_ROWS = 50
+MOST_STEPS = 8
+PRIOR_ROWS = 20   # weight of a language's estimate in that of each of its sources
 # Squared distance; normal data in five dimensions exceeds it once in 10,000 cases.
 FARTHEST = 25.7
 
@@ -84,58 +84,91 @@ def _distance(shifted: list[Column], lower: list[list[Column]]) -> Column:
     return sum((z * z for z in solved), F.lit(0.0))
 
 
-def robust_distances(rows: DataFrame, groups: list[str], features: dict[str, float]) -> DataFrame:
-    """rows with `distance`, squared, from the bulk of their group, and `group_rows`.
+def _factored(shape: DataFrame, features: dict[str, float]) -> DataFrame:
+    """shape with the Cholesky factor l_* of each covariance c_*, and the logarithm of its determinant."""
+    names = list(features)
+    for j in range(len(names)):
+        rest = {i: F.col(f"c_{i}_{j}") * CORE_CORRECTION + (features[names[i]] ** 2 if i == j else 0)
+                - sum((F.col(f"l_{i}_{k}") * F.col(f"l_{j}_{k}") for k in range(j)), F.lit(0.0)) for i in range(j, len(names))}
+        shape = shape.withColumn(f"l_{j}_{j}", F.sqrt(rest[j]))
+        shape = shape.withColumns({f"l_{i}_{j}": rest[i] / F.col(f"l_{j}_{j}") for i in range(j + 1, len(names))})
+    return shape.withColumn("volume", 2 * sum((F.log(f"l_{j}_{j}") for j in range(len(names))), F.lit(0.0)))
+
 
-    features names columns and the least standard deviation assumed for each.
+def _steadied(shape: DataFrame, size: int) -> DataFrame:
+    """Means m_* and covariances c_* per language and source, each with PRIOR_ROWS rows like all of its language.
+
+    A language in turn leans on all languages.  So a source of few texts has nearly the estimate of
+    its language, and a large one nearly its own.
     """
-    names = list(features)
-    quartiles = rows.groupBy(*groups).agg(
-        F.count(F.lit(1)).alias("group_rows"), *(F.percentile_approx(n, [0.25, 0.5, 0.75], 1000).alias(f"q_{n}") for n in names))
-    start = [((F.col(n) - F.col(f"q_{n}")[1]) / ((F.col(f"q_{n}")[2] - F.col(f"q_{n}")[0]) / 1.349 + floor)) for n, floor in features.items()]
-    current = rows.join(quartiles, groups).select(*rows.columns, "group_rows", sum((z * z for z in start), F.lit(0.0)).alias("distance"))
-    for _ in range(STEPS):
-        limits = current.groupBy(*groups).agg(F.percentile_approx("distance", CORE_SHARE, 1000).alias("limit"))
-        core = current.join(limits, groups).filter("distance <= limit")
-        pairs = [(i, j) for i in range(len(names)) for j in range(i + 1)]
-        shape = core.groupBy(*groups).agg(
-            *(F.avg(n).alias(f"m_{n}") for n in names),
+    pairs = [(i, j) for i in range(size) for j in range(i + 1)]
+    moments = {**{f"m_{i}": F.col(f"m_{i}") for i in range(size)}, **{f"s_{i}_{j}": F.col(f"c_{i}_{j}") + F.col(f"m_{i}") * F.col(f"m_{j}") for i, j in pairs}}
+    own = shape.select("lang", "source", "n", *(m.alias(name) for name, m in moments.items()))
+    languages = own.groupBy("lang").agg(F.sum("n").alias("lang_n"), *(F.sum(F.col("n") * F.col(m)).alias(m) for m in moments))
+    everything = Window.partitionBy()   # one row per language
+    languages = languages.select("lang", *(((F.col(m) + PRIOR_ROWS * F.sum(m).over(everything) / F.sum("lang_n").over(everything))
+                                            / (F.col("lang_n") + PRIOR_ROWS)).alias(f"lang_{m}") for m in moments))
+    mixed = own.join(languages, "lang").select("lang", "source", *(
+        ((F.col("n") * F.col(m) + PRIOR_ROWS * F.col(f"lang_{m}")) / (F.col("n") + PRIOR_ROWS)).alias(m) for m in moments))
+    return mixed.select("lang", "source", *(f"m_{i}" for i in range(size)),
+                        *((F.col(f"s_{i}_{j}") - F.col(f"m_{i}") * F.col(f"m_{j}")).alias(f"c_{i}_{j}") for i, j in pairs))
+
+
+def bulk_of_groups(rows: DataFrame, features: dict[str, float]) -> DataFrame:
+    """Where the bulk of the rows of each language and source lies: means m_* and Cholesky factors l_*.
+
+    features names columns and the least standard deviation assumed for each.  rows should be a stored
+    table, since every step reads them.  The steps end when no determinant falls by more than a
+    fiftieth, or after MOST_STEPS.
+    """
+    names, group = list(features), ["lang", "source"]
+    pairs = [(i, j) for i in range(len(names)) for j in range(i + 1)]
+    # Small tables are stored before they are joined: their size is known then, and plans stay short.
+    bulk = materialize(rows.groupBy(*group).agg(*(F.percentile_approx(n, [0.25, 0.5, 0.75], 1000).alias(f"q_{n}") for n in names)), "quality-quartiles")
+    distance = sum((F.pow((F.col(n) - F.col(f"q_{n}")[1]) / ((F.col(f"q_{n}")[2] - F.col(f"q_{n}")[0]) / 1.349 + least), F.lit(2))
+                    for n, least in features.items()), F.lit(0.0))
+    for step in range(MOST_STEPS):
+        near = rows.join(bulk, group).select(*group, *names, distance.alias("distance"))
+        limits = materialize(near.groupBy(*group).agg(F.percentile_approx("distance", CORE_SHARE, 1000).alias("limit")), "quality-limits")
+        shape = near.join(limits, group).filter("distance <= limit").groupBy(*group).agg(
+            F.count(F.lit(1)).alias("n"), *(F.avg(n).alias(f"m_{i}") for i, n in enumerate(names)),
             *(F.covar_pop(names[i], names[j]).alias(f"c_{i}_{j}") for i, j in pairs))
-        for i, j in pairs:   # Cholesky factor, column by column of the estimates
-            value = F.col(f"c_{i}_{j}") * CORE_CORRECTION + (features[names[i]] ** 2 if i == j else 0)
-            rest = value - sum((F.col(f"l_{i}_{k}") * F.col(f"l_{j}_{k}") for k in range(j)), F.lit(0.0))
-            shape = shape.withColumn(f"l_{i}_{j}", F.sqrt(rest) if i == j else rest / F.col(f"l_{j}_{j}"))
-        lower = [[F.col(f"l_{i}_{j}") for j in range(i + 1)] for i in range(len(names))]
-        current = current.drop("distance").join(materialize(shape, "quality-shape"), groups).select(
-            *rows.columns, "group_rows", _distance([F.col(n) - F.col(f"m_{n}") for n in names], lower).alias("distance"))
-    return current
+        steadied = materialize(_steadied(materialize(shape, "quality-shape"), len(names)), "quality-steadied")
+        found = materialize(_factored(steadied, features), "quality-bulk")
+        settled = step and found.join(bulk.select(*group, F.col("volume").alias("before")), group).filter("volume < before - 0.02").isEmpty()
+        bulk, distance = found, mahalanobis(names)
+        if settled:
+            break
+    return bulk
+
+
+def mahalanobis(names: list[str]) -> Column:
+    """Squared distance of a row from the bulk of its group."""
+    return _distance([F.col(n) - F.col(f"m_{i}") for i, n in enumerate(names)], [[F.col(f"l_{i}_{j}") for j in range(i + 1)] for i in range(len(names))])
 
 
 def judge(docs: DataFrame) -> DataFrame:
     """doc_id, text_key, the counts, base_failed, distance and kept for every row of docs.
 
     A text of fewer than 50 words, or with more than half of its words in repeated windows, fails
-    outright.  Others fail if they lie too far from the bulk of their language and source.  Sources
-    with fewer than 50 such texts in a language count as one, and if even that has fewer than 50,
-    it has no bulk and fails none.  A null language or source counts as an
+    outright.  Others fail if they lie too far from the bulk of their language and source.  The bulk of a
+    source with few texts is mostly that of its language.  A null language or source counts as an
     empty one, a null text as an empty text.  Equal rows get equal verdicts.
     """
     measured = docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.coalesce("lang", F.lit("")).alias("lang"),
                            F.coalesce("source", F.lit("")).alias("source"), *(c.alias(n) for n, c in text_statistics(F.col("text")).items()))
-    measured = materialize(measured.select("*", "counts.*", "in_lines.*").drop("counts", "in_lines"), "quality-statistics")
-    measured = measured.withColumn("base_failed", (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words")))
+    measured = measured.select("*", "counts.*", "in_lines.*").drop("counts", "in_lines")
+    share = lambda part, whole: F.coalesce(F.col(part) / F.nullif(whole, F.lit(0)), F.lit(0.0))
+    measured = materialize(measured.withColumns({
+        "base_failed": (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words")),
+        "word_length": F.log(F.greatest("word_chars", F.lit(1)) / F.greatest("n_words", F.lit(1))), "symbol_share": share("n_symbols", "word_chars"),
+        "loud_share": share("n_loud", "word_chars"), "dup_line_share": share("n_dup_lines", "n_lines"),
+        "repeat_share": share("n_repeat_words", "n_words")}), "quality-statistics")
+    bulk = bulk_of_groups(measured.filter("not base_failed"), FEATURES)
+    distance = F.when(~F.col("base_failed"), mahalanobis(list(FEATURES)))
     counts = ["doc_id", "text_key", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
-    passed = measured.filter("not base_failed").withColumns({
-        "word_length": F.log(F.col("word_chars") / F.col("n_words")), "symbol_share": F.col("n_symbols") / F.col("word_chars"),
-        "loud_share": F.col("n_loud") / F.col("word_chars"), "dup_line_share": F.col("n_dup_lines") / F.col("n_lines"),
-        "repeat_share": F.col("n_repeat_words") / F.col("n_words")})
-    sizes = passed.groupBy("lang", "source").agg(F.count(F.lit(1)).alias("own_rows"))
-    pooled = passed.join(sizes, ["lang", "source"]).withColumn("source", F.when(F.col("own_rows") >= LEAST_ROWS, F.col("source")))
-    pooled = pooled.withColumn("group", F.concat_ws("/", F.length("lang"), "lang", "source"))
-    far = robust_distances(pooled.select(*counts, "group", *FEATURES), ["group"], FEATURES)
-    outlier = (F.col("group_rows") >= LEAST_ROWS) & (F.col("distance") > FARTHEST)
-    return far.select(*counts, "distance", (~outlier).alias("kept")).unionByName(
-        measured.filter("base_failed").select(*counts, F.lit(None).cast("double").alias("distance"), F.lit(False).alias("kept")))
+    return (measured.join(bulk, ["lang", "source"], "left").select(*counts, distance.alias("distance"))
+            .withColumn("kept", ~F.col("base_failed") & (F.col("distance") <= FARTHEST)))
 
 
 def keep_good(docs: DataFrame) -> DataFrame:
