@@ -72,7 +72,8 @@ def decimal(text: Column) -> Column:
     return F.when(text.rlike(_DECIMAL), text.try_cast("double"))
 
 
-def _fields(text: Column, names: list[str]) -> Column:
+def csv_fields(text: Column, names: list[str]) -> Column:
+    """The named text fields of a line."""
     schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
     return F.from_csv(text, schema.simpleString(), CSV_OPTIONS)
 
@@ -81,7 +82,7 @@ def parse_facilities(records: DataFrame, keep: tuple[str, ...] = ("line_id", "de
     """Facility lines into the 32 named text fields; lines with more than 32 fields dropped."""
     fac = records.filter(F.col("record_type") == FACILITY_TAG)
     fac = fac.filter(field_count(F.col("text")) <= len(FACILITY_FIELDS))
-    parsed = fac.select("*", _fields(F.col("text"), FACILITY_FIELDS).alias("f"))
+    parsed = fac.select("*", csv_fields(F.col("text"), FACILITY_FIELDS).alias("f"))
     return parsed.select(*keep, *[value_or_null(F.col("f")[n]).alias(n) for n in FACILITY_FIELDS])
 
 
@@ -89,7 +90,7 @@ def parse_geolocations(records: DataFrame, keep: tuple[str, ...] = ("line_id", "
     """Geolocation lines into key, numeric coordinates, source and date."""
     geo = records.filter(F.col("record_type") == GEO_TAG)
     geo = geo.filter(field_count(F.col("text")) <= len(GEO_FIELDS))
-    parsed = geo.select("*", _fields(F.col("text"), GEO_FIELDS).alias("f"))
+    parsed = geo.select("*", csv_fields(F.col("text"), GEO_FIELDS).alias("f"))
     return parsed.select(
         *keep, value_or_null(F.col("f.nofinesset")).alias("nofinesset"),
         decimal(F.col("f.coordxet")).alias("coordxet"),
