@@ -34,7 +34,7 @@ BLOCKS = CONTAINERS | frozenset(
     "hr html legend li nav ol p pre summary th thead tr ul".split())
 ALONE = {"p": "p", "li": "li", "dt": "dt", "dd": "dd", "tr": "tr", "td": "td", "th": "th", "option": "option"}
 UNREAD = frozenset("aside button footer form head header label menu nav".split())
-# Roles, and class and id names or their last parts, that mark what is not the article.
+# Roles, and class and id names or their first or last parts, that mark what is not the article.
 UNREAD_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary "
     "consent contentinfo cookie cookies disqus footer header login menu modal nav navbar navigation newsletter notice "
@@ -43,15 +43,20 @@ UNREAD_NAMES = frozenset(
 COMMENTS = frozenset("comment comments disqus replies respond".split())   # may well be longer than the article
 LAYOUT = re.compile(r"(?:has|no|with|without)[-_]")   # such names tell what stands beside the element
 ROOT = re.compile(r"/(?:article|main)(?=/|\Z)")
+GROUPING = frozenset("aside details div dl fieldset figure footer form header nav ol section table ul".split())
 MOST = 0.75  # of the readable text in article or main elements makes these the page's article
 
 
-def _marks(names: dict[str, str]) -> set[str]:
-    """The unread names among whole class names, ids and roles and their last parts."""
+def _marks(tag: str, names: dict[str, str]) -> set[str]:
+    """The unread names among class names, ids and roles and their last parts.
+
+    Of an element that groups others the first part counts too, as in `comment-list` or `ad-slot`.
+    """
     found = set()
     for name in " ".join(names.values()).split():
         if not LAYOUT.match(name):
-            found.add(([part for part in re.split(r"[^a-z]+", name) if part] or [""])[-1])
+            parts = [part for part in re.split(r"[^a-z]+", name) if part] or [""]
+            found.update((parts[0], parts[-1]) if tag in GROUPING else parts[-1:])
     return found & UNREAD_NAMES
 
 
@@ -118,7 +123,7 @@ def text_blocks(page: str) -> list[tuple[str, str]]:
         _, path, around, unread = stack[-1]
         names = {a[1].lower(): (a[2] or a[3] or a[4] or "").lower() for a in ATTRIBUTE.finditer(m["rest"])} if m["rest"] else {}
         if not unread and tag not in ("html", "body", "main", "article"):
-            marks = _marks(names) if names else set()
+            marks = _marks(tag, names) if names else set()
             if tag in UNREAD or marks:
                 if tag in BLOCKS:
                     elements += 1

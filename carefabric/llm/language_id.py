@@ -25,10 +25,8 @@ REMEMBERED_PIECES = 300_000
 
 @dataclass(frozen=True)
 class Training:
-    """Bounds of the sample that the model is fitted on, and of the model."""
+    """The bound of the sample that the model is fitted on; the model keeps all of its words and n-grams."""
     texts_per_language: int = 3000
-    words_per_language: int = 30_000
-    grams_per_language: int = 20_000   # of each length
     longest_gram: int = 4
 
 
@@ -111,24 +109,15 @@ def train(labelled: DataFrame, settings: Training = Training()) -> LanguageModel
     sample = labelled.filter(F.pmod(F.xxhash64(F.col("doc_id").cast("string")), F.lit(1_000_000)) < share * 1_000_000)
     words = (sample.select("lang", F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("text"))
              .filter("text != ''").groupBy("lang", "text").agg(F.count(F.lit(1)).alias("count")))
-    # Stored, since the most frequent entries are taken from both tables language by language.
-    words = materialize(words, "language-words")
+    words = materialize(words, "language-words")   # read twice
     marked = F.concat(F.lit(" "), "text", F.lit(" "))
     grams = words.select("lang", "count", marked.alias("word"), F.explode(F.sequence(F.lit(1), F.lit(settings.longest_gram))).alias("n"))
     grams = (grams.filter("length(word) >= n")
              .select("lang", "count", "word", "n", F.explode(F.expr("sequence(1, length(word) - n + 1)")).alias("at"))
              .groupBy("lang", "n", F.expr("substring(word, at, n)").alias("text")).agg(F.sum("count").alias("count")))
-    grams = materialize(grams, "language-grams")
-    kept = []
-    for table, n, most in ((words, 0, settings.words_per_language), *((grams.filter(F.col("n") == n), n, settings.grams_per_language)
-                                                                     for n in range(1, settings.longest_gram + 1))):
-        for language in sizes:
-            top = table.filter(F.col("lang") == language).orderBy(F.desc("count"), "text").limit(most)
-            kept.append(top.select("lang", "text", F.lit(n).alias("n"), F.col("count").cast("double")))
-    rows = kept[0]
-    for more in kept[1:]:
-        rows = rows.unionByName(more)
-    return LanguageModel(sorted(sizes), [tuple(r) for r in rows.collect()], settings.longest_gram)
+    entries = words.select("lang", "text", F.lit(0).alias("n"), F.col("count").cast("double")).unionByName(
+        grams.select("lang", "text", "n", F.col("count").cast("double"))).toArrow()
+    return LanguageModel(sorted(sizes), list(zip(*(column.to_pylist() for column in entries.columns))), settings.longest_gram)
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:

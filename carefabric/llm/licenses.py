@@ -73,7 +73,7 @@ STATEMENTS = (
 
 # Priority, label, keyword, pattern of a licence's own text or standard header.
 _BSD = "redistributions? and use in source and binary forms,? with or without modification,? (?:is|are) permitted provided that"
-_CLAUSES = "(?:(?!this software is provided|redistributions? and use in source).){0,3000}?"   # up to the disclaimer
+_CLAUSES = "(?:(?!this software is provided|redistributions? and use in source).)*?"   # up to the disclaimer
 _FREELY = "permission to use, copy, modify,? and(?:/or)? distribute this software for any purpose with or without fee is hereby granted"
 _PUBLISHED = r",? as published by the free software foundation[;:,]? ?(?:either )?version"
 SIGNATURES = (
