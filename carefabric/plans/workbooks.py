@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carefabric.session import materialize
 from carefabric.sources import workbooks as wb
 from carefabric.sources.tables import NOMENCLATURE_FIELDS, ROSTER_FIELDS
 
@@ -16,7 +17,8 @@ def read_roster(spark: SparkSession, workbook_folder: str) -> DataFrame:
 
     Columns beyond the eight named ones are kept, as ``col_9`` and onwards.
     """
-    cells = wb.with_global_ordinal(wb.read_cells(spark, workbook_folder))
+    # Stored, so that each workbook is decoded once for its rows, their places and their width.
+    cells = wb.with_global_ordinal(materialize(wb.read_cells(spark, workbook_folder), "roster-cells"))
     extra = max(0, wb.widest_row(cells) - len(ROSTER_FIELDS))
     return wb.named_columns(cells, ROSTER_FIELDS, extra)
 
@@ -27,7 +29,7 @@ def read_nomenclature(spark: SparkSession, workbook_folder: str) -> DataFrame:
     A workbook without that sheet fails the job; so does a sheet whose header
     does not have exactly five columns, or a row with more.
     """
-    cells = wb.read_cells(spark, workbook_folder, NOMENCLATURE_SHEET)
+    cells = materialize(wb.read_cells(spark, workbook_folder, NOMENCLATURE_SHEET), "nomenclature-cells")
     checked = cells.withColumn("values", F.when(
         (F.col("n_cols") == len(NOMENCLATURE_FIELDS)) & (F.size("values") <= len(NOMENCLATURE_FIELDS)), F.col("values")).otherwise(
         F.raise_error(F.lit(f"sheet {NOMENCLATURE_SHEET!r} must have {len(NOMENCLATURE_FIELDS)} columns"))))

@@ -112,9 +112,12 @@ def with_global_ordinal(cells: DataFrame) -> DataFrame:
 
 
 def named_columns(cells: DataFrame, names: list[str], extra: int = 0) -> DataFrame:
-    """Name values by position; ``extra`` further columns are kept as ``col_9``, ``col_10``..."""
-    cols = [F.col("values")[i].alias(n) for i, n in enumerate(names)]
-    cols += [F.col("values")[len(names) + i].alias(f"col_{len(names) + i + 1}") for i in range(extra)]
+    """Name values by position; ``extra`` further columns are kept as ``col_9``, ``col_10``...
+
+    A row that is not as wide has nulls there.
+    """
+    cols = [F.get("values", F.lit(i)).alias(n) for i, n in enumerate(names)]
+    cols += [F.get("values", F.lit(len(names) + i)).alias(f"col_{len(names) + i + 1}") for i in range(extra)]
     return cells.select("row_ord", *cols)
 
 
