@@ -3,7 +3,11 @@
 import os
 import tempfile
 
-from carefabric.operators.validation import document_is_valid, validate_documents, validation_summary
+from pyspark.sql import functions as F
+
+from carefabric.operators.flattening import bundle_entries
+from carefabric.operators.validation import KNOWN_ELEMENTS, document_is_valid, validate_documents, validation_summary
+from carefabric.plans.documents import bundles_to_xml
 from carefabric.sinks.documents import write_pieces
 
 GOOD = ('<?xml version="1.0" encoding="UTF-8"?>\n<Bundle xmlns="http://hl7.org/fhir"><type value="document"/>'
@@ -45,3 +49,25 @@ def test_writer_names_overwrites_and_rejects(spark):
     assert open(os.path.join(folder, "B.xml"), encoding="utf-8").read() == "<é/>"
     assert open(os.path.join(folder, "keep.txt")).read() == "untouched"
     assert sorted(n for n in os.listdir(folder) if not n.startswith(".")) == ["A_1.json", "B.xml", "keep.txt"]
+
+
+def test_names_and_ids_are_parameters():
+    assert document_is_valid(GOOD.replace("ght-A-1", "ght_A_1"), id_pattern=r"\w+(-\w+)*")
+    assert not document_is_valid(GOOD, id_pattern=r"\d+")
+    assert document_is_valid(GOOD.replace("<type", "<kind"), KNOWN_ELEMENTS | {"kind"})
+    assert not document_is_valid(GOOD, KNOWN_ELEMENTS - {"text"})
+
+
+def test_own_bundles_pass_with_the_defaults(spark, small):
+    files = bundles_to_xml(spark, small).select(F.xxhash64("ght_code").alias("file_id"), F.col("ght_code").alias("path"), F.col("xml").alias("content"))
+    row = validation_summary(validate_documents(files)).first()
+    assert row["total"] > 10 and row["ko"] == 0
+
+
+def test_text_with_another_declared_encoding_keeps_its_accents():
+    for encoding in ("UTF-8", "ISO-8859-1", "UTF-16"):
+        content = (f'<?xml version="1.0" encoding="{encoding}"?><Bundle xmlns="http://hl7.org/fhir"><entry><resource><Location><name value="Santé"/>'
+                   '<position><longitude value="1_0"/><latitude value=" 4.5e1 "/></position></Location></resource></entry></Bundle>')
+        reason, [row] = bundle_entries(content)
+        assert reason is None and (row["name"], row["longitude"], row["latitude"]) == ("Santé", None, 45.0)
+        assert document_is_valid(content)
