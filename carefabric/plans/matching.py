@@ -1,4 +1,4 @@
-"""Which hospital serves a facility, and which registry entity a roster row may mean."""
+"""Which hospital serves a facility, which facilities share a site, and which registry entity a roster row may mean."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carefabric.functions.text import strip_ws
+from carefabric.operators.campuses import campuses
 from carefabric.operators.matching import most_similar_names, name_words, nearest_points
 from carefabric.operators.registry import first_geolocations
 from carefabric.session import materialize
@@ -31,6 +32,13 @@ def nearest_group_hospital(spark: SparkSession, folder: str) -> DataFrame:
     return outside.join(nearest, ["x", "y"]).select("nofinesset", F.col("target").alias("hospital"), "ght_code", F.col("distance").alias("distance_m"))
 
 
+def facility_campuses(spark: SparkSession, folder: str, radius_m: float = 150.0, least: int = 4) -> DataFrame:
+    """Facilities of a dense region grouped into campuses, to show which share a site."""
+    first = first_geolocations(read_table(spark, folder, "urban_geo")).filter(F.contains("sourcecoordet", F.lit("LAMBERT_93")))
+    points = first.select(F.col("nofinesset").alias("id"), F.col("coordxet").alias("x"), F.col("coordyet").alias("y"))
+    return campuses(points, radius_m, least).withColumnRenamed("id", "nofinesset")
+
+
 def suggest_entity_matches(spark: SparkSession, folder: str) -> DataFrame:
     """For roster entities whose number the registry lacks, the registry entity with the most similar name."""
     roster, facilities = read_table(spark, folder, "ght_roster"), read_table(spark, folder, "registry_facilities")
