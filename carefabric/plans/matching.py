@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carefabric.functions.fhir import city, postal_code
 from carefabric.functions.text import strip_ws
 from carefabric.operators.campuses import campuses
 from carefabric.operators.matching import most_similar_names, name_words, nearest_points
@@ -39,6 +40,15 @@ def facility_campuses(spark: SparkSession, folder: str, radius_m: float = 150.0,
     return campuses(points, radius_m, least).withColumnRenamed("id", "nofinesset")
 
 
+def facility_directory(facilities: DataFrame) -> DataFrame:
+    """(id, line_no, name, street, town, postal) of each facility number's first record, to link other directories with."""
+    first = facilities.groupBy(F.col("nofinesset").alias("id")).agg(
+        F.min("line_no").alias("line_no"), F.min_by(F.struct("rs", "numvoie", "voie", "ligneacheminement"), "line_no").alias("v"))
+    line = F.col("v.ligneacheminement")
+    return first.select("id", "line_no", F.col("v.rs").alias("name"), F.concat_ws(" ", "v.numvoie", "v.voie").alias("street"),
+                        city(line).alias("town"), postal_code(line).alias("postal"))
+
+
 def suggest_entity_matches(spark: SparkSession, folder: str) -> DataFrame:
     """For roster entities whose number the registry lacks, the registry entity with the most similar name."""
     roster, facilities = read_table(spark, folder, "ght_roster"), read_table(spark, folder, "registry_facilities")
