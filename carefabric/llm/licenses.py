@@ -11,6 +11,7 @@ inside a winner is suppressed.  Three fixed phrases are always reported besides.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -147,11 +148,12 @@ def detections(text: bytes) -> list[tuple[int, int, Rule]]:
     words = {word for word in NAME_KEYWORDS if word in text}
     found = [(m.start(), m.end(), rule) for rule in RULES if rule.sign in signs and not words.isdisjoint(rule.keywords)
              for m in rule.pattern.finditer(text)]
-    kept: list[tuple[int, int, Rule]] = []
+    kept: list[tuple[int, int, Rule]] = []   # by start; they don't overlap, so only neighbours can reach a new one
     for start, end, rule in sorted(found, key=lambda f: (-f[2].priority, f[0] - f[1], f[0], f[2].label)):
-        if not any(start < e and s < end for s, e, _ in kept):
-            kept.append((start, end, rule))
-    return sorted(kept, key=lambda f: f[:2])
+        k = bisect_left(kept, start, key=lambda f: f[0])
+        if not (k and kept[k - 1][1] > start) and not (k < len(kept) and kept[k][0] < end):
+            kept.insert(k, (start, end, rule))
+    return kept
 
 
 def find_licenses(docs: DataFrame) -> DataFrame:

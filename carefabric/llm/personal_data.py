@@ -9,6 +9,8 @@ positions of every piece, so that what is found in the rewritten text maps back
 from __future__ import annotations
 
 import re
+from array import array
+from bisect import bisect_right
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -102,22 +104,36 @@ def plain_spans(text: str) -> list[tuple[int, int, int]]:
 
 
 class Rewritten:
-    """A text with replaced pieces, and the source positions (start, end) of each of its characters."""
+    """A text with replaced pieces; each round of replacements keeps the bounds of its pieces only."""
 
     def __init__(self, text: str) -> None:
         self.text = text
-        self.source = [(k, k + 1) for k in range(len(text))]
+        self.rounds: list[tuple[array, ...]] = []
 
     def replace(self, pattern: re.Pattern, by: Callable[[re.Match], str]) -> None:
-        parts, source, at = [], [], 0
-        for m in pattern.finditer(self.text):
+        pieces = new_starts, new_ends, old_starts, old_ends = tuple(array("q") for _ in range(4))
+
+        def note(m: re.Match) -> str:
             new = by(m)
-            parts += [self.text[at:m.start()], new]
-            source += self.source[at:m.start()]
-            source += [(self.source[m.start()][0], self.source[m.end() - 1][1])] * len(new)
-            at = m.end()
-        self.text = "".join([*parts, self.text[at:]])
-        self.source = source + self.source[at:]
+            new_starts.append(m.start() + (new_ends[-1] - old_ends[-1] if new_ends else 0))
+            new_ends.append(new_starts[-1] + len(new))
+            old_starts.append(m.start())
+            old_ends.append(m.end())
+            return new
+
+        self.text = pattern.sub(note, self.text)
+        if new_starts:
+            self.rounds.append(pieces)
+
+    def source(self, start: int, end: int) -> tuple[int, int]:
+        """Where the characters from start to end came from; a replaced piece counts as a whole."""
+        for new_starts, new_ends, old_starts, old_ends in reversed(self.rounds):
+            k, last = bisect_right(new_starts, start) - 1, bisect_right(new_starts, end - 1) - 1
+            if k >= 0:
+                start = old_starts[k] if start < new_ends[k] else start - new_ends[k] + old_ends[k]
+            if last >= 0:
+                end = old_ends[last] if end <= new_ends[last] else end - new_ends[last] + old_ends[last]
+        return start, end
 
 
 def disguised_spans(text: str) -> list[tuple[int, int, int]]:
@@ -130,8 +146,10 @@ def disguised_spans(text: str) -> list[tuple[int, int, int]]:
         rewritten.text = LOOK_ALIKE.sub(lambda m: LOOK_ALIKES[m.group()], text)
     for pattern, by in DISGUISES:
         rewritten.replace(pattern, by)
-    return [] if rewritten.text == text else [
-        (rewritten.source[start][0], kind, rewritten.source[end - 1][1]) for start, kind, end in plain_spans(rewritten.text)]
+    if rewritten.text == text:
+        return []
+    spans = ((kind, rewritten.source(start, end)) for start, kind, end in plain_spans(rewritten.text))
+    return [(start, kind, end) for kind, (start, end) in spans]
 
 
 def personal_data(text: str | None) -> list[tuple[str, int, int, bool]]:
@@ -143,7 +161,14 @@ def personal_data(text: str | None) -> list[tuple[str, int, int, bool]]:
     if not text:
         return []
     plain = plain_spans(text)
-    more = [s for s in disguised_spans(text) if not any(p[1] == s[1] and p[0] <= s[0] and s[2] <= p[2] for p in plain)]
+    written = [sorted((start, end) for start, k, end in plain if k == kind) for kind in range(len(KINDS))]
+
+    def covered(start: int, kind: int, end: int) -> bool:
+        """Spans of a kind don't overlap, so only the last one that starts no later can cover another."""
+        before = bisect_right(written[kind], start, key=lambda s: s[0])
+        return before > 0 and written[kind][before - 1][1] >= end
+
+    more = [s for s in disguised_spans(text) if not covered(*s)]
     return [(KINDS[kind], start, end, hidden) for (start, kind, end), hidden in
             sorted([(s, False) for s in plain] + [(s, True) for s in set(more)])]
 
