@@ -13,7 +13,7 @@ from __future__ import annotations
 import re
 from bisect import bisect_left
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -72,6 +72,8 @@ STATEMENTS = (
     (1, 0.6, "licen", r"licen[cs]e: ?{}"),
 )
 
+OFFERS = frozenset(priority for priority, *_ in STATEMENTS)
+
 # Priority, label, keyword, pattern of a licence's own text or standard header.
 _BSD = "redistributions? and use in source and binary forms,? with or without modification,? (?:is|are) permitted provided that"
 _CLAUSES = "(?:(?!this software is provided|redistributions? and use in source).)*?"   # up to the disclaimer
@@ -131,6 +133,9 @@ RULES = (
     *(Rule(label, priority, confidence, sign.encode(), tuple(k.encode() for k in keywords.split("|")), _compiled(statement.format(name)))
       for priority, confidence, sign, statement in STATEMENTS for label, keywords, name in LICENSES),
     *(Rule(label, priority, 1.0, sign.encode(), (sign.encode(),), _compiled(pattern)) for priority, label, sign, pattern in SIGNATURES))
+# Further licences that a statement offers: "under the MIT License or the Apache License, Version 2.0".
+FURTHER = re.compile(rb",?" + _BETWEEN + rb"?(?:(?:and/)?or|and(?=" + _BETWEEN + rb"the)|/)" + _BETWEEN + rb"?(?:under" + _BETWEEN + rb")?(?:the" + _BETWEEN + rb")?")
+FURTHER_NAMES = tuple((label, _compiled(name + "(?: licen[cs]e)?")) for label, _, name in LICENSES)
 RULE_SIGNS = tuple(dict.fromkeys(rule.sign for rule in RULES))
 ENOUGH_SIGNS = frozenset(rule.sign for rule in RULES) - {b"see", b"licen"}   # the others need "licen" besides
 NAME_KEYWORDS = tuple(dict.fromkeys(word for rule in RULES for word in rule.keywords))
@@ -153,7 +158,17 @@ def detections(text: bytes) -> list[tuple[int, int, Rule]]:
         k = bisect_left(kept, start, key=lambda f: f[0])
         if not (k and kept[k - 1][1] > start) and not (k < len(kept) and kept[k][0] < end):
             kept.insert(k, (start, end, rule))
-    return kept
+    stated = []
+    for k, (start, end, rule) in enumerate(kept):
+        stated.append((start, end, rule))
+        limit = kept[k + 1][0] if k + 1 < len(kept) else len(text)
+        while rule.priority in OFFERS and (link := FURTHER.match(text, end)):
+            named = [(m.end(), label) for label, name in FURTHER_NAMES if (m := name.match(text, link.end())) and m.end() <= limit]
+            if not named:
+                break
+            end, label = max(named)
+            stated.append((link.end(), end, replace(rule, label=label)))
+    return stated
 
 
 def find_licenses(docs: DataFrame) -> DataFrame:

@@ -71,3 +71,14 @@ def test_many_licence_lines_are_all_found():
     found = detections(b"licensed under the mit license\nsee the isc license\n" * lines)
     assert [rule.label for _, _, rule in found] == ["mit", "isc"] * lines
     assert all(a[1] <= b[0] for a, b in zip(found, found[1:]))
+
+
+@pytest.mark.parametrize("text, labels", [
+    ("licensed under the mit license or the apache license, version 2.0", ["mit", "apache-2.0"]),
+    ("distributed under the terms of the mit license\n * and the apache license, version 2.0.", ["mit", "apache-2.0"]),
+    ("spdx-license-identifier: apache-2.0 or mit or bsd-2-clause", ["apache-2.0", "mit", "bsd-2-clause"]),
+    ("released under the isc license or later", ["isc"]),
+    ("licensed under the mit license and mit students", ["mit"]),
+    ("under the mit license or the isc license", ["mit", "isc"])])
+def test_all_licences_on_offer_are_found(text, labels):
+    assert [rule.label for _, _, rule in detections(text.encode())] == labels
