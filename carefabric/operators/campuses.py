@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carefabric.operators.graph import connected_components
-from carefabric.session import materialize
+from carefabric.session import materialize, spread
 
 
 def _distance(dx: Column, dy: Column) -> Column:
@@ -45,18 +45,18 @@ def _linked_cells(full: DataFrame, side: float, reach: int, radius: float) -> Da
     sites = full.select("cx", "cy", "site").distinct()
     other = sites.select(F.col("cx").alias("bcx"), F.col("cy").alias("bcy"), F.col("site").alias("b"))
     pairs = (sites.select(F.col("cx").alias("acx"), F.col("cy").alias("acy"), F.col("site").alias("a"), _offsets(reach, half=True).alias("o"))
-             .select("acx", "acy", "a", (F.col("acx") + F.col("o.i")).alias("bcx"), (F.col("acy") + F.col("o.j")).alias("bcy")).join(other, ["bcx", "bcy"]))
+             .select("acx", "acy", "a", (F.col("acx") + F.col("o.i")).alias("bcx"), (F.col("acy") + F.col("o.j")).alias("bcy")).join(spread(other), ["bcx", "bcy"]))
     gap = lambda c: F.greatest(F.lit(0.0), F.col(f"alow{c}") - F.col(f"bhigh{c}"), F.col(f"blow{c}") - F.col(f"ahigh{c}"))
     linked = None
     while True:
-        measured = (pairs.join(_boxes(full, side, "a"), ["acx", "acy"]).join(_boxes(full, side, "b"), ["bcx", "bcy"])
+        measured = (pairs.join(spread(_boxes(full, side, "a")), ["acx", "acy"]).join(spread(_boxes(full, side, "b")), ["bcx", "bcy"])
                     .select("a", "b", "acx", "acy", "bcx", "bcy", _distance(gap("x"), gap("y")).alias("gap"),
                             _distance(F.col("ax") - F.col("bx"), F.col("ay") - F.col("by")).alias("seen"))
                     .filter(F.col("gap") <= radius))
         measured = materialize(measured, "campus-cell-pairs")
         found = measured.filter(F.col("seen") <= radius).select("a", "b").distinct()
         linked = found if linked is None else linked.unionByName(found)
-        open_pairs = measured.join(found, ["a", "b"], "left_anti")
+        open_pairs = measured.join(spread(found), ["a", "b"], "left_anti")
         if open_pairs.isEmpty():
             return linked
         # Cells of a quarter of the side nest exactly, as dividing by a power of two loses nothing.
@@ -83,29 +83,29 @@ def campuses(points: DataFrame, radius: float = 150.0, least: int = 4) -> DataFr
               .withColumns({"cx": F.floor(F.col("x") / side), "cy": F.floor(F.col("y") / side)}))
     places = materialize(places, "campus-places")
     held = places.groupBy("cx", "cy").agg(F.sum("n").alias("held"))
-    places = materialize(places.join(held, ["cx", "cy"]), "campus-places")
+    places = materialize(places.join(spread(held), ["cx", "cy"]), "campus-places")
 
     around = (places.filter(F.col("held") < least).select(F.col("x").alias("ax"), F.col("y").alias("ay"), "cx", "cy", _offsets(reach).alias("o"))
               .select("ax", "ay", (F.col("cx") + F.col("o.i")).alias("cx"), (F.col("cy") + F.col("o.j")).alias("cy")))
-    near = (around.join(places, ["cx", "cy"]).withColumn("distance", _distance(F.col("ax") - F.col("x"), F.col("ay") - F.col("y")))
+    near = (around.join(spread(places), ["cx", "cy"]).withColumn("distance", _distance(F.col("ax") - F.col("x"), F.col("ay") - F.col("y")))
             .filter(F.col("distance") <= radius).select("ax", "ay", "x", "y", "n", "distance"))
     near = materialize(near, "campus-near")
     lone_cores = near.groupBy("ax", "ay").agg(F.sum("n").alias("n_near")).filter(F.col("n_near") >= least).select(F.col("ax").alias("x"), F.col("ay").alias("y"))
-    cores = places.filter(F.col("held") >= least).unionByName(places.join(lone_cores, ["x", "y"], "left_semi"))
+    cores = places.filter(F.col("held") >= least).unionByName(places.join(spread(lone_cores), ["x", "y"], "left_semi"))
     sites = cores.groupBy("cx", "cy").agg(F.min("first").alias("site"))
-    cores = materialize(cores.join(sites, ["cx", "cy"]), "campus-cores")
+    cores = materialize(cores.join(spread(sites), ["cx", "cy"]), "campus-cores")
 
-    reached = near.join(cores.select("x", "y", "site", "first"), ["x", "y"])
+    reached = near.join(spread(cores.select("x", "y", "site", "first")), ["x", "y"])
     own = cores.select(F.col("x").alias("ax"), F.col("y").alias("ay"), F.col("site").alias("a"))
-    links = reached.join(own, ["ax", "ay"]).select("a", F.col("site").alias("b"))
+    links = reached.join(spread(own), ["ax", "ay"]).select("a", F.col("site").alias("b"))
     links = links.unionByName(_linked_cells(cores.filter(F.col("held") >= least), side, reach, radius)).distinct()
     # A site shares its own name as a value with all it is linked to.
     members = links.select(F.col("b").alias("node"), F.col("a").alias("value")).unionByName(cores.select(F.col("site").alias("node"), F.col("site").alias("value")))
     campus = connected_components(members, spark).select(F.col("node").alias("site"), F.col("label").alias("campus_id"))
 
-    joined = (reached.join(own, ["ax", "ay"], "left_anti").groupBy(F.col("ax").alias("x"), F.col("ay").alias("y"))
+    joined = (reached.join(spread(own), ["ax", "ay"], "left_anti").groupBy(F.col("ax").alias("x"), F.col("ay").alias("y"))
               .agg(F.min(F.struct("distance", "first", "site")).alias("best")).select("x", "y", "best.site", F.lit(False).alias("is_core")))
-    placed = cores.select("x", "y", "site", F.lit(True).alias("is_core")).unionByName(joined).join(campus, "site").join(places.select("x", "y", "n"), ["x", "y"])
+    placed = cores.select("x", "y", "site", F.lit(True).alias("is_core")).unionByName(joined).join(spread(campus), "site").join(spread(places.select("x", "y", "n")), ["x", "y"])
     placed = materialize(placed.select("x", "y", "n", "is_core", "campus_id"), "campus-members")
     sizes = placed.groupBy("campus_id").agg(F.sum("n").alias("campus_size"))
-    return points.select("id", "x", "y").join(placed.join(sizes, "campus_id"), ["x", "y"]).select("id", "campus_id", "campus_size", "is_core")
+    return points.select("id", "x", "y").join(spread(placed.join(spread(sizes), "campus_id")), ["x", "y"]).select("id", "campus_id", "campus_size", "is_core")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carefabric.functions.text import present
-from carefabric.session import checkpoint_root, materialize
+from carefabric.session import checkpoint_root, materialize, spread
 
 def ancestors(edges: DataFrame, spark: SparkSession) -> DataFrame:
     """(ght_code, id, ancestor_id, distance) by following id -> parent_id edges.
@@ -62,14 +62,14 @@ def connected_components(memberships: DataFrame, spark: SparkSession) -> DataFra
     pairs = materialize(memberships.select("node", "value").distinct(), "component-pairs")
     labels = materialize(pairs.select("node").distinct().withColumn("label", F.col("node")), "component-labels")
     while True:
-        value_min = pairs.join(labels, "node").groupBy("value").agg(F.min("label").alias("vlabel"))
-        proposed = pairs.join(value_min, "value").groupBy("node").agg(F.min("vlabel").alias("plabel"))
-        stepped = (labels.join(proposed, "node", "left")
+        value_min = pairs.join(spread(labels), "node").groupBy("value").agg(F.min("label").alias("vlabel"))
+        proposed = pairs.join(spread(value_min), "value").groupBy("node").agg(F.min("vlabel").alias("plabel"))
+        stepped = (labels.join(spread(proposed), "node", "left")
                    .select("node", F.least("label", F.coalesce("plabel", "label")).alias("label")))
         hop = stepped.select(F.col("node").alias("label"), F.col("label").alias("hop"))
-        jumped = stepped.join(hop, "label", "left").select("node", F.least("label", F.coalesce("hop", "label")).alias("label"))
+        jumped = stepped.join(spread(hop), "label", "left").select("node", F.least("label", F.coalesce("hop", "label")).alias("label"))
         updated = materialize(
-            jumped.join(labels.select("node", F.col("label").alias("old")), "node")
+            jumped.join(spread(labels.select("node", F.col("label").alias("old"))), "node")
             .select("node", "label", (F.col("label") < F.col("old")).alias("changed")), "component-round")
         labels = updated.select("node", "label")
         if updated.filter("changed").isEmpty():

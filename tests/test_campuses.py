@@ -60,3 +60,11 @@ def test_full_cells_that_almost_touch(spark):
 
 def test_no_points(spark):
     assert found([], spark) == []
+
+
+def test_no_table_is_sent_whole(spark):
+    # A few kilobytes of files, which Spark would send to every executor.
+    points = spark.range(2000).selectExpr("cast(id as string) as id", "cast(id % 50 * 40 as double) as x", "cast(id div 50 * 40 as double) as y")
+    found = campuses(points)
+    assert found.count() == 2000
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
