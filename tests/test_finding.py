@@ -1,5 +1,7 @@
 """Facility search and file summaries, against reference SQL and exact counts."""
 
+import math
+
 from pyspark.sql import functions as F
 
 from carefabric.operators import search, summaries
@@ -26,6 +28,28 @@ def test_spelling_order_and_repeats_do_not_matter(spark, tmp_path):
     assert [i for i, _ in found[1]] == ["b", "c", "a"] and [i for i, _ in found[3]] == ["a"]
 
 
+def test_frequent_words_count_for_answers_but_do_not_find_them(spark, monkeypatch):
+    # Every place is a "centre" and every third one a "centre nord"; few have a name of their own.
+    places = spark.range(3000).select(F.col("id").cast("string").alias("id"), F.concat_ws(
+        " ", F.lit("centre"), F.when(F.col("id") % 3 == 0, "nord"), F.when(F.col("id") % 200 == 0, "lilas"), F.when(F.col("id") % 7 == 0, "annexe est")).alias("name"))
+    index = search.build_index(places, "id", F.col("name"))
+    asked = spark.createDataFrame([(1, "centre nord lilas"), (2, "centre"), (3, "nord annexe"), (None, "lilas centre")], "search_id long, words string")
+    stored = []
+    keep = search.materialize
+    monkeypatch.setattr(search, "materialize", lambda df, name: stored.append((name, keep(df, name))) or stored[-1][1])
+    answers = search.search(asked, index, "id").collect()
+
+    names = {r["id"]: r["name"].split() for r in places.collect()}
+    mean = sum(map(len, names.values())) / len(names)
+    for number, words in asked.collect():
+        weight = {w: math.log1p((3000 - n + 0.5) / (n + 0.5)) for w in words.split() if (n := sum(w in name for name in names.values()))}
+        score = lambda name: round(sum(weight[w] * 2.2 / (1 + 1.2 * (0.25 + 0.75 * len(name) / mean)) for w in weight if w in name), 6)
+        best = sorted(((-score(name), i) for i, name in names.items() if weight.keys() & set(name)))[:10]
+        assert [(r["id"], r["score"]) for r in sorted(answers, key=lambda r: r["rank"]) if r["search_id"] == number] == [(i, -s) for s, i in best]
+    # "centre" alone would bring every place to the first search.
+    assert dict(stored)["search-found"].filter("search_id = 1").count() <= 15
+
+
 def test_overlaps_are_estimated_from_stored_summaries(spark, tmp_path):
     numbers = spark.range(90_000).select(F.col("id").cast("string").alias("nofinesset"), "id")
     part = lambda name, low, high: numbers.filter((F.col("id") >= low) & (F.col("id") < high)).select(F.lit(name).alias("file"), "nofinesset")
