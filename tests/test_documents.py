@@ -131,3 +131,11 @@ def test_building_some_groups_equals_filtering_all(spark, tables):
     part = res.resource_table(res.build_layout(roster, fac, geo, codes=codes))
     cols = ["ght_code", "entry_pos", "kind", "id", "parent_id", "xml"]
     assert sorted(map(tuple, full.select(cols).collect())) == sorted(map(tuple, part.select(cols).collect()))
+
+
+def test_pieces_are_measured_without_building_them(tables):
+    resources, _ = build(tables)
+    built = {(r["ght_code"], r["format"], r["piece"], r["n"]): len(r["text"].encode()) for r in doc.bundle_pieces(resources, 3).collect()}
+    sizes = doc.piece_sizes(resources, 3)
+    assert {(r["ght_code"], r["format"], r["piece"], r["n"]): r["n_bytes"] for r in sizes.collect()} == built
+    assert "collect_list" not in sizes._jdf.queryExecution().toString()
