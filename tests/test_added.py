@@ -6,6 +6,7 @@ from carefabric.operators import deliveries as dl
 from carefabric.operators import documents as doc
 from carefabric.operators import registry as reg
 from carefabric.operators import resources as res
+from carefabric.plans import published
 from carefabric.sources.tables import FACILITY_FIELDS, ROSTER_FIELDS, SCHEMAS
 
 
@@ -75,3 +76,7 @@ def test_department_coverage(spark):
     got = {r["departement"]: (r["libdepartement"], r["n_facilities"], r["n_in_bundles"], r["share"])
            for r in reg.department_coverage(roster, facilities).collect()}
     assert got == {"01": ("AIN", 1, 1, 1.0), "02": ("AISNE", 2, 1, 0.5), None: (None, 1, 1, 1.0)}
+
+
+def test_refresh_cost_moves_no_document_text(spark, small):
+    assert "collect_list(" not in published.group_refresh_cost(spark, small)._jdf.queryExecution().toString()
