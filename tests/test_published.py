@@ -5,6 +5,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from carefabric.operators import deliveries as dl
 from carefabric.operators.flattening import bundle_entries, parsed_bundles
 from carefabric.plans import deliveries, documents, published, resources
 from carefabric.sinks.documents import write_pieces
@@ -73,3 +74,13 @@ def test_a_file_that_cannot_be_written_does_not_stop_the_others(spark, tmp_path)
     errors = {r["document_id"]: r["error"] for r in write_pieces(pieces, f"file://{tmp_path}").collect()}
     assert errors["a"] is None and errors["long"]
     assert (tmp_path / "a.json").read_text() == "12"
+
+
+def test_only_facilities_that_may_differ_are_compared(spark, tables):
+    """The repeated record and the delivered lines are made up."""
+    _, stock, geo = tables
+    stock = stock.unionByName(stock.filter("nofinesset = '010000003'").withColumn("line_no", F.lit(9).cast("long")))
+    line = "geolocalisation;020000001;1;1;s;2019-01-01"
+    lines = spark.createDataFrame([(0, "etalab-cs-20190101-0400.csv", 0, bytearray(line.encode()))], "line_id long, delivery string, line_no long, line binary")
+    numbers = [r[0] for r in dl.numbers_to_compare(stock, geo, lines).collect()]
+    assert sorted(numbers) == ["010000001", "010000003", "020000001"]
