@@ -37,7 +37,8 @@ def batch_counts(classified: DataFrame) -> DataFrame:
 
 def _writer(out_dir: str):
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        # A file may be one split for Spark; its lines are parsed on all cores.
+        batch = batch.repartition("line_id").persist()
         tag = f"batch={batch_id}"
         rt.accepted_facilities(batch).write.mode("overwrite").parquet(f"{out_dir}/facilities/{tag}")
         rt.accepted_geolocations(batch).write.mode("overwrite").parquet(f"{out_dir}/geolocations/{tag}")
