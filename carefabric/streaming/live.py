@@ -50,6 +50,7 @@ def start_live_registry(lines: DataFrame, out_dir: str, checkpoint: str, availab
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/batch={batch_id}")
 
+    lines = lines.repartition("line_id")   # a file may be one split for Spark; its lines are parsed on all cores
     changes = newest(_both(rt.accepted_facilities(lines), rt.accepted_geolocations(lines), "delivery"))
     writer = changes.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
     return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()
