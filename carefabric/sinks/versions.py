@@ -9,8 +9,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+SOURCES_AT_ONCE = 16
+
 
 def add_versions(versions: DataFrame, table: str) -> DataFrame:
     """Append versions (source, ...) to the table, and return all it holds."""
-    versions.write.mode("append").partitionBy("source").parquet(table)
+    conf, writers = versions.sparkSession.conf, "spark.sql.maxConcurrentOutputFileWriters"
+    before = conf.get(writers)
+    # A task meets few source files.  It writes their partitions side by side and need not sort all its rows first.
+    conf.set(writers, SOURCES_AT_ONCE)
+    try:
+        versions.write.mode("append").partitionBy("source").parquet(table)
+    finally:
+        conf.set(writers, before)
     return versions.sparkSession.read.schema(versions.schema).parquet(table).select(versions.columns)
