@@ -139,3 +139,11 @@ def test_pieces_are_measured_without_building_them(tables):
     sizes = doc.piece_sizes(resources, 3)
     assert {(r["ght_code"], r["format"], r["piece"], r["n"]): r["n_bytes"] for r in sizes.collect()} == built
     assert "collect_list" not in sizes._jdf.queryExecution().toString()
+
+
+def test_only_wanted_formats_are_built(tables):
+    resources, _ = build(tables)
+    rows = lambda pieces: sorted(map(tuple, pieces.collect()))
+    wanted = doc.bundle_pieces(resources, 3, formats=("json",))
+    assert rows(wanted) == rows(doc.bundle_pieces(resources, 3).filter("format = 'json'"))
+    assert "<entry>" not in wanted._jdf.queryExecution().toString()
