@@ -19,10 +19,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carefabric.operators.matching import plain_words
-from carefabric.session import materialize
+from carefabric.session import as_dealt, materialize
 
 PLACE = ("street", "town", "postal")
 FIELDS = ("name", *PLACE)
+ROWS_DEALT = 100_000   # rows of both tables that a task compares; each has several keys there
 
 
 @dataclass(frozen=True)
@@ -64,18 +65,25 @@ def _keys(kept: Column, known: bool) -> Column:
 
 
 def _candidates(entries: DataFrame, known: DataFrame) -> DataFrame:
-    """(entry, id, same, pair): facilities an entry may mean, how many are alike in its fields, and which fields agree."""
+    """(entry, id, same, pair): facilities an entry may mean, how many are alike in its fields, and which fields agree.
+
+    All candidates of an entry share the start of its name, so both tables are dealt by it, a row each.  The many
+    keys of each row are made and compared where it then lies.
+    """
     bits = {c: 1 << i for i, c in enumerate(PLACE)}
     kept = reduce(Column.__add__, (F.when(F.col(c).isNotNull(), bit).otherwise(0) for c, bit in bits.items()))
-    asked = entries.select("entry", "words", "start", *PLACE).distinct().withColumn("kept", kept)
-    sets = F.explode(F.array(*(F.lit(i) for i in range(1 << len(PLACE)))))
-    seen = known.withColumn("kept", sets).withColumns({c: F.when(F.col("kept").bitwiseAND(bit) > 0, F.col(c)) for c, bit in bits.items()})
+    tasks = max((entries.count() + known.count()) // ROWS_DEALT, int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    asked = entries.select("entry", "words", "start", *PLACE).repartition(tasks, "start").distinct().withColumn("kept", kept)
+    occurring = [row["kept"] for row in entries.select(kept.alias("kept")).distinct().collect()]
+    sets = F.explode(F.array(*map(F.lit, occurring or [0])))
+    seen = known.repartition(tasks, "start").withColumn("kept", sets).withColumns({c: F.when(F.col("kept").bitwiseAND(bit) > 0, F.col(c)) for c, bit in bits.items()})
     seen = seen.groupBy("kept", "words", "start", *PLACE).agg(F.count(F.lit(1)).alias("same"), F.min("id").alias("id"))
     a = asked.withColumn("key", _keys(F.col("kept"), known=False)).alias("a")
     b = seen.withColumn("key", _keys(F.col("kept"), known=True)).alias("b")
     agreed = F.struct((F.col("a.words") == F.col("b.words")).alias("name"), *((F.col(f"a.{c}") == F.col(f"b.{c}")).alias(c) for c in PLACE))
-    pairs = a.join(b, F.col("a.key") == F.col("b.key")).select("a.entry", "b.id", "b.words", "b.same", agreed.alias("pair"))
-    return pairs.distinct().drop("words")
+    met = (F.col("a.start") == F.col("b.start")) & (F.col("a.key") == F.col("b.key"))
+    pairs = a.join(b, met).select("a.start", "a.entry", "b.id", "b.words", "b.same", agreed.alias("pair"))
+    return pairs.distinct().drop("start", "words")
 
 
 def _chance(known: DataFrame) -> dict[str, float]:
@@ -92,7 +100,7 @@ def learn(candidates: DataFrame, weights: Weights, entries: int, most_turns: int
 
     Entries whose candidates agree in the same fields equally often are one row with a count.
     """
-    counted = candidates.groupBy("entry", "pair").agg(F.sum("same").alias("same"))
+    counted = candidates.repartition("entry").groupBy("entry", "pair").agg(F.sum("same").alias("same"))
     profiles = counted.groupBy("entry").agg(F.sort_array(F.collect_list(F.struct("pair", "same"))).alias("pairs"))
     profiles = materialize(profiles.groupBy("pairs").agg(F.count(F.lit(1)).alias("n")), "linkage-profiles")
     for _ in range(most_turns):
@@ -119,17 +127,19 @@ def link(entries: DataFrame, known: DataFrame, least: float = 0.5) -> tuple[Data
     ``known`` has the same columns.  linked_id is the most probable facility, ties by smallest id, and null
     where its probability is below ``least``; entries without any candidate have probability 0.
     """
-    entries = _comparable(entries).withColumn("entry", F.md5(F.to_json(F.struct("words", *PLACE)).cast("binary")))
+    entries = _comparable(entries).withColumn("entry", F.unhex(F.md5(F.to_json(F.struct("words", *PLACE)).cast("binary"))))
     entries, known = materialize(entries, "linkage-entries"), materialize(_comparable(known), "linkage-known")
-    candidates = materialize(_candidates(entries, known), "linkage-candidates")
+    with as_dealt(entries.sparkSession):
+        candidates = materialize(_candidates(entries, known), "linkage-candidates")
     start = Weights(dict.fromkeys(FIELDS, 0.9), _chance(known), 0.9, max(known.count(), 1))
     weights = learn(candidates, start, entries.select("entry").distinct().count())
     scored = candidates.withColumn("odds", weights.odds(F.col("pair")))
     best = scored.groupBy("entry").agg(F.sum(F.col("same") * F.col("odds")).alias("total"), F.min(F.struct((-F.col("odds")).alias("o"), "id")).alias("best"))
     probability = -F.col("best.o") / (F.col("total") + weights.unpartnered_odds)
     best = best.select("entry", F.col("best.id").alias("found"), probability.alias("p"))
-    return entries.select("id", "entry").join(best, "entry", "left").select(
-        "id", F.when(F.col("p") >= least, F.col("found")).alias("linked_id"), F.coalesce("p", F.lit(0.0)).alias("probability")), weights
+    links = entries.select("id", "entry").join(best, "entry", "left").select(
+        "id", F.when(F.col("p") >= least, F.col("found")).alias("linked_id"), F.coalesce("p", F.lit(0.0)).alias("probability"))
+    return materialize(links, "linkage-links"), weights
 
 
 def assess(links: DataFrame) -> tuple[float, float]:

@@ -2,7 +2,10 @@
 
 import random
 
+from pyspark.sql import functions as F
+
 from carefabric.operators import linkage
+from carefabric.session import as_dealt
 
 COLUMNS = "id string, name string, street string, town string, postal string"
 
@@ -48,3 +51,15 @@ def test_empty_tables(spark):
     none, some = spark.createDataFrame([], COLUMNS), spark.createDataFrame(invented(9), COLUMNS)
     assert linkage.link(none, some)[0].count() == 0
     assert {tuple(r)[1:] for r in linkage.link(some, none)[0].collect()} == {(None, 0.0)}
+
+
+def test_each_row_is_shuffled_once_to_find_candidates(spark):
+    rows = linkage._comparable(spark.createDataFrame(invented(9), COLUMNS))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        with as_dealt(spark):
+            plan = linkage._candidates(rows.withColumn("entry", F.col("id")), rows)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert plan.count("Exchange hashpartitioning(") == 2
