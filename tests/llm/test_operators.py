@@ -95,6 +95,15 @@ def test_repeated_lines_go_and_nothing_else(spark, texts):
         assert result[k]["text"] == kept
 
 
+def test_common_words_come_after_rare_ones_in_a_large_vocabulary(spark):
+    often, rare = "often", [f"w{k}" for k in range(200_000)]
+    docs = table(spark, [" ".join(rare), " ".join([often] * 20)])
+    line = F.lit(" ".join([often, *rare[:100]]))
+    row = docs.select(line_dedup._word_set(line, line_dedup._rarity(docs)).alias("words"),
+                      F.shiftrightunsigned(F.xxhash64(F.lit(often)), 7).alias("often")).first()
+    assert len(row["words"]) == 101 and row["words"][-1] % (1 << 57) == row["often"]
+
+
 def test_text_statistics(spark):
     rng = random.Random(5)
     texts = ["a b c a b c", "x\nx\n \n#*$ | x", "", None, "\n a  b", *(sentence(rng, n, 4) for n in range(40))]
